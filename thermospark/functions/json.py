@@ -26,8 +26,8 @@ def is_valid_utf8(payload: Column) -> Column:
 def strict_json(text: Column) -> Column:
     """The text parsed as one JSON value (VARIANT), or NULL when it is not exactly one value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]"))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def variant_kind(value: Column) -> Column:
@@ -47,21 +47,19 @@ def object_keys(text: Column, obj: Column) -> Column:
 
 def has_key(obj: Column, key: str) -> Column:
     """Key presence: a key whose value is JSON null still counts as present."""
-    return F.try_variant_get(obj, f"$.{_quote(key)}").isNotNull()
+    return F.try_variant_get(obj, f"$.{_quote(key)}", "variant").isNotNull()
 
 
 def has_value(obj: Column, key: str) -> Column:
     """Key present with a non-null value."""
-    field = F.try_variant_get(obj, f"$.{_quote(key)}")
+    field = F.try_variant_get(obj, f"$.{_quote(key)}", "variant")
     return field.isNotNull() & ~F.is_variant_null(field)
 
 
 def field(obj: Column, key: str, type_: str | None = None) -> Column:
     """A field cast to ``type_`` (NULL when absent, null or not convertible), or as VARIANT."""
     path = f"$.{_quote(key)}"
-    if type_ is None:
-        return F.try_variant_get(obj, path)
-    return F.try_variant_get(obj, path, type_)
+    return F.try_variant_get(obj, path, type_ or "variant")
 
 
 def text_field(obj: Column, key: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
-from thermospark.operators import marts, qualify
+from thermospark.operators import ingest, marts, qualify
 from thermospark.sources.tables import read_table
 
 
@@ -94,3 +94,81 @@ def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def status_shares(spark: SparkSession, root: str) -> DataFrame:
     return marts.status_shares(daily_quality(spark, root))
+
+
+# --- ingestion -------------------------------------------------------------------------------
+
+
+def filter_topics(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.filter_topics(_t(spark, root, "broker_messages")).select(
+        "seq", "topic", "payload", "qos", "retained", "broker", "received_at"
+    )
+
+
+def fingerprint_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.fingerprint_messages(_t(spark, root, "broker_messages")).select("seq", "raw_hash")
+
+
+def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_payloads(_t(spark, root, "broker_messages")).select("seq", "payload_text", "is_object", "keys")
+
+
+def classify_messages(spark: SparkSession, root: str) -> DataFrame:
+    parsed = ingest.parse_payloads(_t(spark, root, "broker_messages"))
+    return ingest.classify_messages(parsed).select("seq", "classification", "matched_keywords", "supplier", "machine_id")
+
+
+def capture_journal_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.capture_journal_rows(_t(spark, root, "broker_messages"))
+
+
+def validate_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.validate_messages(_t(spark, root, "broker_messages")).select("seq", "accepted", "reason")
+
+
+def validated_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.validate_envelopes(_t(spark, root, "envelope_records"))
+
+
+def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return validated_envelopes(spark, root).select("partition", "offset", "valid", "reason")
+
+
+def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.dead_letters(validated_envelopes(spark, root))
+
+
+def assign_source_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.assign_source_ids(_t(spark, root, "envelope_records"))
+
+
+def normalized_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_envelopes(validated_envelopes(spark, root))
+
+
+def normalize_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return normalized_envelopes(spark, root).select(
+        "raw_hash", "source_event_id", "event_time", "received_at", "broker_alias", "topic",
+        F.col("qos").cast("smallint").alias("qos"), "retained", "machine_id", "machine_type", "batch_id",
+        "temperature_c", "state", "alarm_code", "payload_json",
+    )
+
+
+def normalize_journal(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_journal(_t(spark, root, "capture_journal")).select(
+        "raw_hash", "source_event_id", "event_time", "received_at", "machine_id", "machine_type", "supplier",
+        "classification", "temperature_c",
+    )
+
+
+def enforce_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.enforce_raw_schema(normalized_envelopes(spark, root)).select(
+        "raw_hash", "source_event_id", "ok", "reason", "temperature_c"
+    )
+
+
+def append_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    normalized = ingest.normalize_envelopes(validated_envelopes(spark, root), payload_text=False)
+    passing = ingest.enforce_raw_schema(normalized).where(F.col("ok"))
+    candidates = passing.select("raw_hash", "source_event_id", "received_at")
+    return ingest.new_rows(candidates, _t(spark, root, "raw_events"))
