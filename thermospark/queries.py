@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
-from thermospark.operators import ingest, marts, qualify
+from thermospark import config
+from thermospark.operators import audit, dashboards, ingest, live, marts, qualify, stats
 from thermospark.sources.tables import read_table
 
 
@@ -172,3 +173,136 @@ def append_if_absent(spark: SparkSession, root: str) -> DataFrame:
     passing = ingest.enforce_raw_schema(normalized).where(F.col("ok"))
     candidates = passing.select("raw_hash", "source_event_id", "received_at")
     return ingest.new_rows(candidates, _t(spark, root, "raw_events"))
+
+
+# --- live views ------------------------------------------------------------------------------
+
+
+def enrich_locations(spark: SparkSession, root: str) -> DataFrame:
+    return live.enrich_locations(_t(spark, root, "capture_journal"), _t(spark, root, "machines")).select(
+        "id", "machine_id", "site_label", "zone", "room_id", "latitude", "longitude", "batch_id", "local_time"
+    )
+
+
+def operational_status(spark: SparkSession, root: str) -> DataFrame:
+    return live.operational_status(_t(spark, root, "capture_journal"))
+
+
+def reading_advisories(spark: SparkSession, root: str) -> DataFrame:
+    return live.reading_advisories(_t(spark, root, "capture_journal"))
+
+
+def latest_by_machine(spark: SparkSession, root: str) -> DataFrame:
+    journal = _t(spark, root, "capture_journal")
+    newest = live.newest_rows(journal, config.LIVE_LIMIT)
+    enriched = live.enrich_locations(newest, _t(spark, root, "machines"))
+    return live.latest_by_machine(enriched).select("machine_id", "id", "zone", "room_id")
+
+
+def live_counters(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_counters(_t(spark, root, "capture_journal"), _t(spark, root, "machines"))
+
+
+def live_view(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_view(_t(spark, root, "capture_journal"), _t(spark, root, "machines"))
+
+
+def recent_messages(spark: SparkSession, root: str) -> DataFrame:
+    return live.recent_messages(_t(spark, root, "capture_journal"))
+
+
+def classification_counts(spark: SparkSession, root: str) -> DataFrame:
+    return live.classification_counts(_t(spark, root, "capture_journal"))
+
+
+def payload_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return live.payload_value_counts(_t(spark, root, "capture_journal"))
+
+
+# --- dashboards ------------------------------------------------------------------------------
+
+
+def latest_by_room(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.latest_by_room(_t(spark, root, "raw_events"))
+
+
+def room_range_status(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.room_range_status(_t(spark, root, "raw_events"))
+
+
+def room_mosaic(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.room_mosaic(_t(spark, root, "raw_events"))
+
+
+def threshold_series(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.threshold_series(qualified(spark, root))
+
+
+def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.out_of_range_readings(qualified(spark, root))
+
+
+def latest_signals(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.latest_signals(_t(spark, root, "raw_events"))
+
+
+def room_series(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.room_series(_t(spark, root, "raw_events"))
+
+
+# --- audit -----------------------------------------------------------------------------------
+
+
+def flat_journal(spark: SparkSession, root: str) -> DataFrame:
+    return audit.flatten_journal(_t(spark, root, "capture_journal"))
+
+
+def flatten_journal(spark: SparkSession, root: str) -> DataFrame:
+    return flat_journal(spark, root).select(*audit.FLAT_COLUMNS)
+
+
+def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return audit.reading_gaps(flat_journal(spark, root)).select("id", "event_machine_id", "gap_seconds")
+
+
+def gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.gap_summary(audit.reading_gaps(flat_journal(spark, root)))
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audit.dataset_profile(_t(spark, root, "capture_journal"), flat_journal(spark, root))
+
+
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audit.hourly_counts(_t(spark, root, "capture_journal"))
+
+
+def rule_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return audit.rule_comparison(flat_journal(spark, root), _t(spark, root, "measurement_rules"))
+
+
+def machine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.machine_summary(flat_journal(spark, root), _t(spark, root, "measurement_rules"))
+
+
+def temperature_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return audit.temperature_distribution(flat_journal(spark, root))
+
+
+def room_contingency(spark: SparkSession, root: str) -> DataFrame:
+    return audit.room_contingency(qualified(spark, root))
+
+
+def fisher_exact(spark: SparkSession, root: str) -> DataFrame:
+    return stats.room_fisher_tests(room_contingency(spark, root))
+
+
+def stale_runs(spark: SparkSession, root: str) -> DataFrame:
+    return audit.stale_runs(_t(spark, root, "capture_runs")).select("id", "started_at_utc", "ended_at_utc", "status")
+
+
+def audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_summary(
+        flat_journal(spark, root), _t(spark, root, "measurement_rules"), _t(spark, root, "capture_runs"),
+        _t(spark, root, "capture_journal"),
+    )
