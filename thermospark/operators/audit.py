@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermospark.functions import json as J
+from thermospark.functions.frames import one_row
 from thermospark.functions.numeric import pct, seconds_between
 from thermospark.functions.windows import day_bucket, neighbours
 from thermospark.operators.qualify import STATUS_COLD, STATUS_HOT, STATUS_NA, STATUS_OK
@@ -64,28 +65,27 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
 
 
 def dataset_profile(journal: DataFrame, flat: DataFrame, column_count: int = len(FLAT_COLUMNS)) -> DataFrame:
-    """One row: rows, columns, receive range, duplicated-hash rows, unreadable JSON, missing required cells."""
+    """One row: rows, columns, receive range, duplicated-hash rows, unreadable JSON, missing required cells.
+
+    Rows are first combined per raw_hash (map-side), then folded into one row,
+    so every member of a repeated hash is counted without a second scan.
+    """
     missing = sum(F.col(c).isNull().cast("long") for c in REQUIRED_AUDIT_FIELDS)
-    base = flat.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("received_at_utc").alias("first_received"),
-        F.max("received_at_utc").alias("last_received"),
-        F.count_if(F.col("parse_error")).alias("unreadable_json"),
-        F.coalesce(F.sum(missing), F.lit(0)).alias("missing_required_cells"),
-    )
-    dup = (
-        journal.groupBy("raw_hash")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("duplicated_hash_rows"))
-    )
-    return base.crossJoin(dup).select(
-        "row_count",
+    per_hash = flat.groupBy("raw_hash").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("received_at_utc").alias("_first"),
+        F.max("received_at_utc").alias("_last"),
+        F.count_if(F.col("parse_error")).alias("_bad"),
+        F.sum(missing).alias("_missing"),
+    )
+    return per_hash.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(column_count).cast("int").alias("column_count"),
-        "first_received",
-        "last_received",
-        F.col("duplicated_hash_rows").cast("bigint"),
-        "unreadable_json",
-        F.col("missing_required_cells").cast("bigint"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("duplicated_hash_rows"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("unreadable_json"),
+        F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("missing_required_cells"),
     )
 
 
@@ -201,9 +201,7 @@ def audit_summary(flat: DataFrame, rules: DataFrame, runs: DataFrame, journal: D
     stale = stale_runs(runs).agg(F.count(F.lit(1)).alias("stale_runs"))
     profile = dataset_profile(journal, flat).select("duplicated_hash_rows", "missing_required_cells")
     return (
-        counts.crossJoin(hours)
-        .crossJoin(stale)
-        .crossJoin(profile)
+        one_row(counts, hours, stale, profile)
         .select(
             "events",
             "eligible",

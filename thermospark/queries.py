@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
 from thermospark import config
-from thermospark.operators import audit, dashboards, ingest, live, marts, qualify, stats
+from thermospark.operators import audit, checks, dashboards, ingest, kpis, legacy, live, marts, monitoring, qualify, stats, weather
 from thermospark.sources.tables import read_table
 
 
@@ -306,3 +306,179 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
         flat_journal(spark, root), _t(spark, root, "measurement_rules"), _t(spark, root, "capture_runs"),
         _t(spark, root, "capture_journal"),
     )
+
+
+# --- data checks -----------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str, table: str = "machines", column: str = "zone") -> DataFrame:
+    """Rows of ``table`` whose ``column`` is NULL (by default machines without a zone)."""
+    return checks.check_not_null(_t(spark, root, table), column)
+
+
+def check_unique(spark: SparkSession, root: str, table: str = "raw_events", column: str = "source_event_id") -> DataFrame:
+    return checks.check_unique(_t(spark, root, table), column).select(F.col(column).alias("value"), "occurrences")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_accepted_values(staged(spark, root), "state", config.ACCEPTED_STATES).select("raw_hash", "state")
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    type_rule = checks.check_relationship(
+        _t(spark, root, "raw_events"), "machine_type", _t(spark, root, "measurement_rules"), "machine_type"
+    ).select(F.lit("type_rule").alias("relation"), "child_value", "rows")
+    batch_product = checks.check_relationship(
+        _t(spark, root, "batches"), "product_code", _t(spark, root, "products"), "product_code"
+    ).select(F.lit("batch_product").alias("relation"), "child_value", "rows")
+    return type_rule.unionByName(batch_product)
+
+
+def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_expression(_t(spark, root, "products"), F.col("temp_min_c") < F.col("temp_max_c")).select(
+        "product_code", "temp_min_c", "temp_max_c"
+    )
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return checks.source_freshness(_t(spark, root, "raw_events"))
+
+
+def run_checks(spark: SparkSession, root: str) -> DataFrame:
+    q = qualified(spark, root)
+    return checks.run_checks(
+        _t(spark, root, "raw_events"), _t(spark, root, "measurement_rules"), qualify.reading_facts(q),
+        marts.daily_quality(q), exc.excursions(q),
+    )
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    q = qualified(spark, root)
+    return checks.quality_gate(
+        _t(spark, root, "raw_events"), qualify.reading_facts(q), marts.daily_quality(q), exc.excursions(q)
+    )
+
+
+# --- monitoring ------------------------------------------------------------------------------
+
+
+def pipeline_counters(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.pipeline_counters(_t(spark, root, "pipeline_outcomes"))
+
+
+def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.consumer_lag(_t(spark, root, "envelope_records"), _t(spark, root, "pipeline_outcomes"))
+
+
+def throughput(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.throughput(_t(spark, root, "pipeline_outcomes"))
+
+
+def error_increase(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.error_increase(_t(spark, root, "pipeline_outcomes"))
+
+
+def latency_quantile(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.latency_quantile(_t(spark, root, "pipeline_outcomes"))
+
+
+def component_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.component_freshness(_t(spark, root, "pipeline_outcomes"))
+
+
+def capture_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.capture_run_summary(_t(spark, root, "capture_runs"), _t(spark, root, "pipeline_outcomes"))
+
+
+def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.evaluate_alerts(_t(spark, root, "metric_samples"))
+
+
+def platform_health(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.platform_health(_t(spark, root, "metric_samples"))
+
+
+# --- indicators ------------------------------------------------------------------------------
+
+
+def exposed_batch_rate(spark: SparkSession, root: str) -> DataFrame:
+    q = qualified(spark, root)
+    return kpis.exposed_batch_rate(q, exc.excursions(q), _t(spark, root, "batches"), _t(spark, root, "products"))
+
+
+def excursion_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.excursion_drivers(excursions(spark, root))
+
+
+def data_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.data_coverage(staged(spark, root), _t(spark, root, "measurement_rules"))
+
+
+def quality_guardrails(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.quality_guardrails(
+        _t(spark, root, "raw_events"), _t(spark, root, "measurement_rules"), _t(spark, root, "batches")
+    )
+
+
+def weather_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    return weather.weather_snapshots(weather.weather_records(_t(spark, root, "weather_responses")))
+
+
+def loaded_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather.first_snapshot_per_hash(weather_snapshot_rows(spark, root))
+
+
+def outside_inside_delta(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.outside_inside_delta(_t(spark, root, "raw_events"), loaded_weather(spark, root))
+
+
+def collection_checks(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.collection_checks(_t(spark, root, "raw_events"))
+
+
+def alert_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.alert_tiers(excursions(spark, root), data_coverage(spark, root))
+
+
+def in_transit_batches(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.in_transit_batches(_t(spark, root, "batches"), _t(spark, root, "products"))
+
+
+# --- weather ---------------------------------------------------------------------------------
+
+
+def weather_records(spark: SparkSession, root: str) -> DataFrame:
+    return weather.weather_records(_t(spark, root, "weather_responses")).select(
+        "response_id", "site_id", "fetched_at", "payload_hash"
+    )
+
+
+def weather_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return weather_snapshot_rows(spark, root).select(
+        "response_id", "payload_hash", "site_id", "requested_latitude", "requested_longitude", "observed_at",
+        "temperature_c", "relative_humidity_pct", "weather_code", "wind_speed_kmh",
+    )
+
+
+def weather_load_status(spark: SparkSession, root: str) -> DataFrame:
+    records = weather.weather_records(_t(spark, root, "weather_responses"))
+    return weather.weather_load_status(records, loaded_weather(spark, root))
+
+
+# --- legacy sensors --------------------------------------------------------------------------
+
+
+def legacy_events(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.legacy_sensor_events(legacy.legacy_payloads(_t(spark, root, "broker_messages")))
+
+
+def legacy_sensor_events(spark: SparkSession, root: str) -> DataFrame:
+    return legacy_events(spark, root)
+
+
+def qualify_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.qualify_by_product(legacy_events(spark, root), _t(spark, root, "batches"), _t(spark, root, "products"))
+
+
+def replay_status(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.replay_status(legacy_events(spark, root), _t(spark, root, "batches"), _t(spark, root, "products"))
