@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from thermospark.operators import excursions as exc
 from thermospark import config
 from thermospark.operators import audit, checks, dashboards, ingest, kpis, legacy, live, marts, monitoring, qualify, stats, weather
+from thermospark.plans import jobs
+from thermospark.session import scratch_dir
+from thermospark.sources import files
 from thermospark.sources.tables import read_table
 
 
@@ -482,3 +485,80 @@ def qualify_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_status(spark: SparkSession, root: str) -> DataFrame:
     return legacy.replay_status(legacy_events(spark, root), _t(spark, root, "batches"), _t(spark, root, "products"))
+
+
+# --- jobs and file round trips ---------------------------------------------------------------
+
+
+def export_payload_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_dir(spark, "payload-jsonl")
+    files.export_payload_jsonl(_t(spark, root, "raw_events"), path)
+    return files.payload_lines(_t(spark, root, "raw_events"))
+
+
+def read_payload_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_dir(spark, "payload-jsonl")
+    files.export_payload_jsonl(_t(spark, root, "raw_events"), path)
+    return files.read_payload_jsonl(spark, path)
+
+
+def qualify_fixed_range(spark: SparkSession, root: str) -> DataFrame:
+    return qualify.qualify_fixed_range(read_payload_jsonl(spark, root)).select(
+        "observation_date", "site_id", "machine_id", "room_id", "temperature_c", "status", "deviation_c"
+    )
+
+
+def site_daily_quality(spark: SparkSession, root: str) -> DataFrame:
+    return marts.site_daily_quality(qualify.qualify_fixed_range(read_payload_jsonl(spark, root)))
+
+
+def distributed_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.distributed_daily_metrics(spark, _t(spark, root, "raw_events"), scratch_dir(spark, "daily-metrics")).output
+
+
+def run_evidence(spark: SparkSession, root: str) -> DataFrame:
+    payloads = read_payload_jsonl(spark, root)
+    judged = qualify.qualify_fixed_range(payloads)
+    return jobs.run_evidence(payloads, judged, marts.site_daily_quality(judged))
+
+
+def write_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_dir(spark, "qualified-by-date")
+    rows = qualified(spark, root).withColumn("observation_date", F.to_date("event_time")).select(
+        "raw_hash", "event_time", "machine_id", "machine_type", "zone", "room_id", "batch_id", "temperature_c",
+        "temperature_status", "deviation_c", "observation_date",
+    )
+    files.write_partitioned(rows, path, "observation_date")
+    return spark.read.parquet(path)
+
+
+def daily_build(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.daily_build(
+        spark, _t(spark, root, "raw_events"), _t(spark, root, "measurement_rules"), scratch_dir(spark, "daily-build")
+    ).output
+
+
+def journal_load(spark: SparkSession, root: str) -> DataFrame:
+    target = scratch_dir(spark, "raw-from-journal")
+    return jobs.journal_load(spark, _t(spark, root, "capture_journal"), target).output.select(
+        "raw_hash", "source_event_id", "event_time", "received_at", "machine_id", "machine_type", "temperature_c",
+        "payload_json",
+    )
+
+
+def weather_load(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.weather_load(spark, _t(spark, root, "weather_responses"), scratch_dir(spark, "weather")).output
+
+
+def legacy_sensor_load(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.legacy_sensor_load(
+        spark, _t(spark, root, "broker_messages"), _t(spark, root, "batches"), _t(spark, root, "products"),
+        scratch_dir(spark, "legacy"),
+    ).output
+
+
+def quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.quality_audit(
+        spark, _t(spark, root, "capture_journal"), _t(spark, root, "capture_runs"),
+        _t(spark, root, "measurement_rules"), _t(spark, root, "raw_events"), scratch_dir(spark, "audit"),
+    ).output
