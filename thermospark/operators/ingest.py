@@ -122,16 +122,22 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Column | str)
 
 
 def capture_journal_rows(
-    messages: DataFrame, prefixes: Sequence[str] = config.ALLOWED_TOPIC_PREFIXES
+    messages: DataFrame,
+    prefixes: Sequence[str] = config.ALLOWED_TOPIC_PREFIXES,
+    known_hashes: DataFrame | None = None,
 ) -> DataFrame:
     """Journal rows: allowed topics, one per content hash (lowest seq wins), parsed and classified.
 
-    Deduplication happens before parsing, so only winners are decoded and classified.
+    Deduplication happens before parsing, so only winners are decoded and
+    classified. Hashes in ``known_hashes`` (a journal already stored) are
+    skipped before parsing as well.
     """
     allowed = fingerprint_messages(filter_topics(messages, prefixes)).select(
         "seq", "received_at", "broker", "topic", "qos", "retained", "payload", "raw_hash"
     )
     winners = first_per_key(allowed, "raw_hash", "seq")
+    if known_hashes is not None:
+        winners = winners.join(known_hashes.select("raw_hash"), "raw_hash", "left_anti")
     classified = classify_messages(parse_payloads(winners))
     non_empty_object = F.col("is_object") & (F.size("keys") > 0)
     return classified.select(

@@ -17,7 +17,8 @@ from thermospark.operators import audit, checks, dashboards, ingest, kpis, legac
 from thermospark.plans import jobs
 from thermospark.session import scratch_dir
 from thermospark.sources import files
-from thermospark.sources.tables import read_table
+from thermospark.sources.tables import read_stream, read_table
+from thermospark.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -562,3 +563,33 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
         spark, _t(spark, root, "capture_journal"), _t(spark, root, "capture_runs"),
         _t(spark, root, "measurement_rules"), _t(spark, root, "raw_events"), scratch_dir(spark, "audit"),
     ).output
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def bridge_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_dir(spark, "bridge")
+    streams.bridge_stream(read_stream(spark, root, "broker_messages"), out).awaitTermination()
+    return streams.published_envelopes(spark, out).select(
+        "seq", "key", "raw_hash", "schema_version", "broker_alias", "mqtt_topic", "mqtt_qos", "mqtt_retained",
+        "received_at", "payload_json",
+    )
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_dir(spark, "ingest")
+    streams.ingest_stream(read_stream(spark, root, "envelope_records"), out).awaitTermination()
+    return streams.raw_table(spark, out).select(
+        "raw_hash", "source_event_id", "event_time", "received_at", "machine_id", "machine_type", "temperature_c",
+        "state", "alarm_code", "payload_json",
+    )
+
+
+def capture_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_dir(spark, "capture")
+    streams.capture_run(spark, read_stream(spark, root, "broker_messages"), out)
+    return streams.journal_table(spark, out).select(
+        "id", "received_at_utc", "broker", "topic", "payload_text", "payload_json", "raw_hash", "classification",
+        "matched_keywords", "machine_id", "supplier",
+    )

@@ -77,8 +77,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table folder with its declared schema."""
+    """Stream one table with its declared schema: the files of ``<root>/<name>.parquet`` whether it is
+    a single file or a folder of files."""
+    import os
+
+    path = table_path(root, name)
     reader = spark.readStream.schema(schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
