@@ -4,11 +4,15 @@ Spark's ``try_parse_json`` ignores text after the first value. Parsing the text
 wrapped as a one-element array rejects trailing text, so a value counts as JSON
 only when the whole text is one JSON value (no NaN, single quotes or leading zeros).
 Duplicate keys are rejected as well.
+
+Parse with ``with_strict_json``: it evaluates the parse in a generator, whose
+output the optimizer can neither inline into later projections nor copy into
+pushed-down filters, so each row is parsed once however many fields are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC_SCHEMA = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -30,6 +34,20 @@ def strict_json(text: Column) -> Column:
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row (through a one-row generator)."""
+    return df.select("*", F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))))
+
+
+def with_strict_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``: ``text`` parsed as one strict JSON value (VARIANT), NULL when it is not exactly one value."""
+    tmp = f"_{out}_wrapped"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = evaluate_once(df, **{tmp: wrapped})
+    single = F.try_variant_get(F.col(tmp), "$[1]", "variant").isNull()
+    return parsed.withColumn(out, F.when(single, F.try_variant_get(F.col(tmp), "$[0]", "variant"))).drop(tmp)
+
+
 def variant_kind(value: Column) -> Column:
     """Type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID, ..."""
     return F.schema_of_variant(value)
@@ -40,9 +58,9 @@ def is_object(value: Column) -> Column:
     return F.when(value.isNotNull(), F.schema_of_variant(value).startswith("OBJECT"))
 
 
-def object_keys(text: Column, obj: Column) -> Column:
-    """Top-level keys in code-point order when ``obj`` is an object, else NULL."""
-    return F.when(is_object(obj), F.array_sort(F.json_object_keys(text)))
+def object_keys(obj: Column) -> Column:
+    """Top-level keys of a parsed object in code-point order; NULL when it is not an object."""
+    return F.when(is_object(obj), F.array_sort(F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))))
 
 
 def has_key(obj: Column, key: str) -> Column:

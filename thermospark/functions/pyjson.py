@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship these functions by value, so Python workers need only the standard
+# library and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _load_object(text):
     if text is None:

@@ -26,8 +26,7 @@ REQUIRED_AUDIT_FIELDS = ("event_timestamp", "event_machine_id", "event_machine_t
 
 def flatten_journal(journal: DataFrame) -> DataFrame:
     """One row per journal row with typed payload fields, a parse-error flag and the ingestion delay."""
-    p = J.strict_json(F.col("payload_json"))
-    rows = journal.withColumn("_p", p)
+    rows = J.with_strict_json(journal, F.col("payload_json"), "_p")
     ts = J.parse_utc_timestamp(J.text_field(F.col("_p"), "timestamp"))
     return rows.select(
         "id",

@@ -49,11 +49,9 @@ def fingerprint_messages(messages: DataFrame) -> DataFrame:
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Adds payload_text (lenient UTF-8), the parsed value, is_object and sorted top-level keys."""
     text = J.lenient_text(F.col("payload"))
-    return (
-        messages.withColumn("payload_text", text)
-        .withColumn("_value", J.strict_json(F.col("payload_text")))
-        .withColumn("is_object", F.coalesce(J.is_object(F.col("_value")), F.lit(False)))
-        .withColumn("keys", F.when(F.col("is_object"), F.array_sort(F.json_object_keys(F.col("payload_text")))))
+    parsed = J.with_strict_json(messages.withColumn("payload_text", text), F.col("payload_text"), "_value")
+    return parsed.withColumn("is_object", F.coalesce(J.is_object(F.col("_value")), F.lit(False))).withColumn(
+        "keys", J.object_keys(F.col("_value"))
     )
 
 
@@ -167,8 +165,8 @@ def validate_messages(messages: DataFrame, required: Sequence[str] = config.REQU
     invalid_json; a value that is not an object, or lacks a required key, is
     missing_required_field. Presence counts: a key with a null value passes.
     """
-    text = F.col("payload").cast("string")
-    value = J.strict_json(text)
+    parsed = J.with_strict_json(messages, F.col("payload").cast("string"), "_value")
+    value = F.col("_value")
     has_all = F.lit(True)
     for key in required:
         has_all = has_all & J.has_key(value, key)
@@ -176,9 +174,7 @@ def validate_messages(messages: DataFrame, required: Sequence[str] = config.REQU
         F.when(~J.is_valid_utf8(F.col("payload")) | value.isNull(), F.lit("invalid_json"))
         .when(~J.is_object(value) | ~has_all, F.lit("missing_required_field"))
     )
-    return messages.withColumn("_value", value).withColumn("reason", reason).withColumn(
-        "accepted", F.col("reason").isNull()
-    )
+    return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
 def _python_str(value: Column) -> Column:
@@ -237,8 +233,7 @@ def validate_envelopes(
     NULL, non-UTF-8 or unparseable values are incomplete envelopes.
     Adds the parsed envelope ``_env``, the payload ``_payload`` and ``value_text``.
     """
-    text = F.col("value").cast("string")
-    env = F.when(J.is_valid_utf8(F.col("value")), J.strict_json(text))
+    text = F.when(J.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
     has_env = J.is_object(F.col("_env"))
     for key in envelope_keys:
         has_env = has_env & J.has_key(F.col("_env"), key)
@@ -251,10 +246,9 @@ def validate_envelopes(
         .when(~F.coalesce(J.is_object(F.col("_payload")), F.lit(False)), F.lit("payload_not_object"))
         .when(~has_fields, F.lit("missing_business_fields"))
     )
+    parsed = J.with_strict_json(records.withColumn("value_text", J.lenient_text(F.col("value"))), text, "_env")
     return (
-        records.withColumn("value_text", J.lenient_text(F.col("value")))
-        .withColumn("_env", env)
-        .withColumn("_payload", payload)
+        J.evaluate_once(parsed, _payload=payload)
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
     )
@@ -359,7 +353,7 @@ def normalize_journal(journal: DataFrame) -> DataFrame:
     the payload value is absent, null or empty. Rows still lacking machine id or
     machine type are dropped.
     """
-    rows = journal.where(F.col("payload_json").isNotNull()).withColumn("_payload", J.strict_json(F.col("payload_json")))
+    rows = J.with_strict_json(journal.where(F.col("payload_json").isNotNull()), F.col("payload_json"), "_payload")
 
     def present(key: str) -> Column:
         return F.nullif(J.text_field(F.col("_payload"), key), F.lit(""))

@@ -20,9 +20,7 @@ REQUIRED = ("sensor_id", "batch_id", "timestamp", "temperature_c")
 def legacy_payloads(messages: DataFrame, marker: str = "/legacy/") -> DataFrame:
     """Deliveries on legacy topics whose payload is a JSON object, with the missing required fields listed."""
     text = J.lenient_text(F.col("payload"))
-    rows = messages.where(F.col("topic").contains(marker)).withColumn("_text", text).withColumn(
-        "_p", J.strict_json(F.col("_text"))
-    )
+    rows = J.with_strict_json(messages.where(F.col("topic").contains(marker)).withColumn("_text", text), F.col("_text"), "_p")
     rows = rows.where(F.coalesce(J.is_object(F.col("_p")), F.lit(False)))
     temp = J.field(F.col("_p"), "temperature_c", "double")
     missing = F.array_compact(

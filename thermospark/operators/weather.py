@@ -18,8 +18,8 @@ SOURCE_NAME = "Open-Meteo Forecast API"
 
 def weather_records(responses: DataFrame) -> DataFrame:
     """Successful responses (HTTP 200 with a JSON object body) wrapped as records with a payload hash."""
-    body = J.strict_json(F.col("body"))
-    ok = responses.where((F.col("http_status") == 200) & F.coalesce(J.is_object(body), F.lit(False)))
+    parsed = J.with_strict_json(responses.where(F.col("http_status") == 200), F.col("body"), "_payload")
+    ok = parsed.where(F.coalesce(J.is_object(F.col("_payload")), F.lit(False)))
     return ok.select(
         "response_id",
         F.lit(SOURCE_NAME).alias("source"),
@@ -30,13 +30,14 @@ def weather_records(responses: DataFrame) -> DataFrame:
         "fetched_at",
         compact_sorted_hash(F.col("body")).alias("payload_hash"),
         F.col("body").alias("payload_text"),
-        J.strict_json(F.col("body")).alias("_payload"),
+        "_payload",
     )
 
 
 def weather_snapshots(records: DataFrame) -> DataFrame:
     """One row of current conditions per record; missing or null fields are NULL."""
-    current = J.field(F.col("_payload"), "current")
+    records = J.evaluate_once(records, _current=J.field(F.col("_payload"), "current"))
+    current = F.col("_current")
     record_json = F.to_json(
         F.struct(
             F.col("source"),

@@ -71,9 +71,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that the operators parse: decoding dominates their cost.
+JSON_TABLES = ("broker_messages", "envelope_records", "capture_journal", "weather_responses")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one input table (Parquet) under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one input table (Parquet) under ``root``; JSON-carrying tables are spread over all cores."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread_small_scan(df) if name in JSON_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the available cores when it yields fewer splits than cores.
+
+    A Parquet split never goes below one row group, so a small table of long
+    JSON rows can land in one task while per-row parsing dominates. Large inputs
+    already have at least as many splits as cores and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
