@@ -15,7 +15,7 @@ from thermospark.functions import json as J
 from thermospark.functions.frames import one_row
 from thermospark.functions.numeric import pct, seconds_between
 from thermospark.functions.windows import day_bucket, neighbours
-from thermospark.operators.qualify import STATUS_COLD, STATUS_HOT, STATUS_NA, STATUS_OK
+from thermospark.operators.qualify import QUALIFIED_SQL, STATUS_COLD, STATUS_HOT, STATUS_NA, STATUS_OK
 
 FLAT_COLUMNS = (
     "id", "parse_error", "event_timestamp", "event_machine_id", "event_machine_type", "event_room_id",
@@ -211,3 +211,27 @@ def audit_summary(flat: DataFrame, rules: DataFrame, runs: DataFrame, journal: D
             "missing_required_cells",
         )
     )
+
+
+# Reference SQL (DuckDB).
+
+HOURLY_COUNTS_SQL = """
+SELECT date_trunc('hour', received_at_utc) AS hour_start, count(*)::BIGINT AS row_count
+FROM capture_journal GROUP BY 1
+"""
+
+STALE_RUNS_SQL = """
+SELECT id, started_at_utc, ended_at_utc, status FROM capture_runs
+WHERE ended_at_utc IS NULL OR lower(status) = 'running'
+"""
+
+ROOM_CONTINGENCY_SQL = f"""
+WITH g AS (
+  SELECT room_id, count(*) FILTER (WHERE temperature_status = 'OK')::BIGINT AS compliant,
+    count(*) FILTER (WHERE temperature_status IN ('TOO_COLD', 'TOO_HOT'))::BIGINT AS out_of_range
+  FROM ({QUALIFIED_SQL}) WHERE temperature_status <> 'NOT_APPLICABLE' AND room_id IS NOT NULL GROUP BY room_id)
+SELECT room_id, compliant, out_of_range,
+  ((2 * 10000 * out_of_range + compliant + out_of_range) // (2 * (compliant + out_of_range))) / 100.0
+    AS out_of_range_pct
+FROM g
+"""

@@ -128,3 +128,46 @@ def quality_gate(raw: DataFrame, facts: DataFrame, daily: DataFrame, excursion_r
         "passed",
         (F.col("raw_rows") > 0) & (F.col("fact_rows") == F.col("raw_rows")) & (F.col("daily_rows") > 0),
     )
+
+
+# Reference SQL (DuckDB) for the default checks.
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM machines WHERE zone IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT source_event_id AS value, count(*)::BIGINT AS occurrences FROM raw_events
+WHERE source_event_id IS NOT NULL GROUP BY source_event_id HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT raw_hash, upper(state) AS state FROM raw_events
+WHERE event_time IS NOT NULL AND machine_id IS NOT NULL AND state IS NOT NULL
+  AND upper(state) NOT IN ('RUNNING', 'IDLE', 'ALARM')
+"""
+
+CHECK_RELATIONSHIP_SQL = """
+SELECT 'type_rule' AS relation, machine_type AS child_value, count(*)::BIGINT AS rows FROM raw_events
+WHERE machine_type IS NOT NULL AND machine_type NOT IN (SELECT machine_type FROM measurement_rules
+                                                        WHERE machine_type IS NOT NULL)
+GROUP BY machine_type
+UNION ALL
+SELECT 'batch_product', product_code, count(*)::BIGINT FROM batches
+WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM products
+                                                        WHERE product_code IS NOT NULL)
+GROUP BY product_code
+"""
+
+CHECK_EXPRESSION_SQL = """
+SELECT product_code, temp_min_c, temp_max_c FROM products WHERE NOT coalesce(temp_min_c < temp_max_c, true)
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (SELECT max(loaded_at) AS max_loaded_at FROM raw_events)
+SELECT max_loaded_at,
+  (epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00') - epoch_us(max_loaded_at)) / 1000000.0 AS age_seconds,
+  CASE WHEN max_loaded_at IS NULL THEN 'error'
+       WHEN (epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00') - epoch_us(max_loaded_at)) / 1000000.0 > 7200 THEN 'error'
+       WHEN (epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00') - epoch_us(max_loaded_at)) / 1000000.0 > 1800 THEN 'warn'
+       ELSE 'pass' END AS status
+FROM m
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermospark import config
-from thermospark.operators.qualify import OUT_OF_RANGE, STATUS_NA
+from thermospark.operators.qualify import OUT_OF_RANGE, QUALIFIED_SQL, STATUS_NA
 
 
 def in_range(df: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
@@ -113,3 +113,57 @@ def room_series(raw: DataFrame, start=None, end=None) -> DataFrame:
         .select("raw_hash", "event_time", "temperature_c", "room_id")
         .orderBy("event_time", "raw_hash")
     )
+
+
+# Reference SQL (DuckDB) over the whole time range.
+
+# Latest non-null temperature per room (ties: highest raw_hash).
+LATEST_BY_ROOM_SQL = """
+SELECT room_id, event_time, temperature_c FROM (
+  SELECT room_id, event_time, temperature_c,
+    row_number() OVER (PARTITION BY room_id ORDER BY event_time DESC, raw_hash DESC) AS rn
+  FROM raw_events WHERE room_id IS NOT NULL AND temperature_c IS NOT NULL) WHERE rn = 1
+"""
+
+# Min, max and latest temperature per room against its range.
+ROOM_RANGE_STATUS_SQL = f"""
+WITH a AS (SELECT room_id, min(temperature_c) AS min_c, max(temperature_c) AS max_c
+           FROM raw_events WHERE room_id IS NOT NULL AND temperature_c IS NOT NULL GROUP BY room_id),
+l AS ({LATEST_BY_ROOM_SQL}),
+r AS (SELECT a.*, l.temperature_c AS latest_c,
+        CASE WHEN a.room_id LIKE 'CF-%' OR a.room_id LIKE 'QF-%' THEN 2.0 ELSE 18.0 END AS range_min,
+        CASE WHEN a.room_id LIKE 'CF-%' OR a.room_id LIKE 'QF-%' THEN 8.0 ELSE 24.0 END AS range_max
+      FROM a JOIN l USING (room_id))
+SELECT *, latest_c < range_min OR latest_c > range_max AS alert FROM r
+"""
+
+# Latest temperature of each mosaic room, one column per room.
+ROOM_MOSAIC_SQL = f"""
+WITH l AS ({LATEST_BY_ROOM_SQL})
+SELECT max(temperature_c) FILTER (WHERE room_id = 'CF-001') AS cf_001,
+  max(temperature_c) FILTER (WHERE room_id = 'CF-002') AS cf_002,
+  max(temperature_c) FILTER (WHERE room_id = 'QF-001') AS qf_001,
+  max(temperature_c) FILTER (WHERE room_id = 'A-121') AS a_121,
+  max(temperature_c) FILTER (WHERE room_id = 'U-015') AS u_015
+FROM l
+"""
+
+THRESHOLD_SERIES_SQL = f"""
+SELECT raw_hash, event_time, temperature_c, threshold_min_c, threshold_max_c FROM ({QUALIFIED_SQL})
+WHERE room_id = 'CF-001' AND temperature_status <> 'NOT_APPLICABLE'
+"""
+
+OUT_OF_RANGE_READINGS_SQL = f"""
+SELECT raw_hash, event_time, room_id, machine_id, batch_id, temperature_c, temperature_status, deviation_c,
+  alarm_code
+FROM ({QUALIFIED_SQL}) WHERE temperature_status IN ('TOO_COLD', 'TOO_HOT')
+"""
+
+LATEST_SIGNALS_SQL = """
+SELECT raw_hash, event_time, machine_id, room_id, temperature_c, state, coalesce(alarm_code, '-') AS alarm
+FROM raw_events ORDER BY event_time DESC, raw_hash DESC LIMIT 12
+"""
+
+ROOM_SERIES_SQL = """
+SELECT raw_hash, event_time, temperature_c, room_id FROM raw_events WHERE temperature_c IS NOT NULL
+"""

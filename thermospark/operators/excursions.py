@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from thermospark import config
 from thermospark.functions.numeric import micros_between
 from thermospark.functions.windows import day_bucket, neighbours, running_count
-from thermospark.operators.qualify import OUT_OF_RANGE, STATUS_NA
+from thermospark.operators.qualify import OUT_OF_RANGE, QUALIFIED_SQL, STATUS_NA
 
 ORDER = ("event_time", "raw_hash")
 
@@ -112,43 +112,48 @@ def excursions(
     )
 
 
-# Reference SQL (DuckDB): excursions with the default 300 s gap and the rule's
-# expected interval, computed with plain per-machine windows.
-EXCURSIONS_SQL = """
-WITH q AS (
-  SELECT s.raw_hash, s.machine_id, s.zone, s.room_id, s.batch_id, s.event_time, s.temperature_c,
-    nullif(upper(s.alarm_code), '') AS alarm_code, r.expected_interval_seconds AS interval_s,
-    CASE WHEN coalesce(r.temperature_rule_eligible, false) = false THEN 'NOT_APPLICABLE'
-         WHEN s.temperature_c IS NULL THEN 'OK'
-         WHEN s.temperature_c < r.threshold_min_c THEN 'TOO_COLD'
-         WHEN s.temperature_c > r.threshold_max_c THEN 'TOO_HOT' ELSE 'OK' END AS status,
-    r.threshold_min_c AS lo, r.threshold_max_c AS hi
-  FROM raw_events s LEFT JOIN measurement_rules r ON s.machine_type = r.machine_type
-  WHERE s.event_time IS NOT NULL AND s.machine_id IS NOT NULL
-), n AS (
-  SELECT *, status IN ('TOO_COLD', 'TOO_HOT') AS is_out,
-    lag(status IN ('TOO_COLD', 'TOO_HOT')) OVER w AS prev_is_out,
-    lag(event_time) OVER w AS prev_time, lead(event_time) OVER w AS next_time,
-    CASE WHEN status = 'TOO_COLD' THEN lo - temperature_c
-         WHEN status = 'TOO_HOT' THEN temperature_c - hi ELSE 0 END AS dev
-  FROM q WHERE status <> 'NOT_APPLICABLE'
+# Reference SQL (DuckDB). Plain per-machine windows over the eligible readings.
+
+# Eligible readings with their neighbours, excursion numbers and represented minutes.
+NUMBERED_READINGS_SQL = f"""
+WITH q AS ({QUALIFIED_SQL}), n AS (
+  SELECT *, temperature_status IN ('TOO_COLD', 'TOO_HOT') AS is_out,
+    lag(temperature_status IN ('TOO_COLD', 'TOO_HOT')) OVER w AS prev_is_out,
+    lag(event_time) OVER w AS prev_event_time, lead(event_time) OVER w AS next_event_time
+  FROM q WHERE temperature_status <> 'NOT_APPLICABLE'
   WINDOW w AS (PARTITION BY machine_id ORDER BY event_time, raw_hash)
-), s AS (
-  SELECT *, sum(CASE WHEN is_out AND (prev_is_out IS NULL OR NOT prev_is_out
-        OR epoch_us(event_time) - epoch_us(prev_time) > 300000000) THEN 1 ELSE 0 END)
-      OVER (PARTITION BY machine_id ORDER BY event_time, raw_hash ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-      AS excursion_number,
-    least(coalesce(epoch_us(next_time) - epoch_us(event_time), interval_s * 1000000), interval_s * 1000000)
-      / 60000000.0 AS minutes
-  FROM n
 )
+SELECT *,
+  sum(CASE WHEN is_out AND (prev_is_out IS NULL OR NOT prev_is_out
+        OR epoch_us(event_time) - epoch_us(prev_event_time) > 300000000) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY machine_id ORDER BY event_time, raw_hash ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS excursion_number,
+  least(coalesce(epoch_us(next_event_time) - epoch_us(event_time), expected_interval_seconds * 1000000),
+        expected_interval_seconds * 1000000) / 60000000.0 AS represented_minutes
+FROM n
+"""
+
+READING_NEIGHBOURS_SQL = f"""
+SELECT raw_hash, machine_id, is_out, prev_is_out, prev_event_time, next_event_time FROM ({NUMBERED_READINGS_SQL})
+"""
+
+NUMBER_EXCURSIONS_SQL = f"""
+SELECT raw_hash, machine_id, excursion_number::BIGINT AS excursion_number FROM ({NUMBERED_READINGS_SQL}) WHERE is_out
+"""
+
+REPRESENTED_DURATION_SQL = f"""
+SELECT raw_hash, represented_minutes FROM ({NUMBERED_READINGS_SQL})
+"""
+
+# Excursions with the default 300 s gap and the rule's expected interval.
+EXCURSIONS_SQL = f"""
 SELECT machine_id, zone, room_id, batch_id, excursion_number::BIGINT AS excursion_number,
   min(event_time) AS excursion_start, max(event_time) AS excursion_end,
   (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0 AS observed_minutes,
   count(*)::BIGINT AS reading_count,
   (count(*) >= 2) OR bool_or(alarm_code = 'TEMP_EXCURSION') AS is_confirmed,
-  max(dev) AS max_deviation_c, sum(CAST(dev AS DOUBLE) * minutes) AS degree_minutes,
+  max(deviation_c) AS max_deviation_c, sum(CAST(deviation_c AS DOUBLE) * represented_minutes) AS degree_minutes,
   min(temperature_c) AS min_temperature_c, max(temperature_c) AS max_temperature_c
-FROM s WHERE is_out
+FROM ({NUMBERED_READINGS_SQL}) WHERE is_out
 GROUP BY machine_id, zone, room_id, batch_id, excursion_number
 """

@@ -267,3 +267,37 @@ def platform_health(samples: DataFrame, required_jobs: Sequence[str] = config.CO
         (F.coalesce(F.col("_all_up"), F.lit(False)) & F.col("max_lag").isNotNull() & (F.col("max_lag") < max_lag))
         .alias("passed"),
     )
+
+
+# Reference SQL (DuckDB).
+
+PIPELINE_COUNTERS_SQL = """
+SELECT component, outcome, reason, count(*)::BIGINT AS events FROM pipeline_outcomes GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = """
+WITH h AS (SELECT "partition", max("offset") + 1 AS high FROM envelope_records GROUP BY 1),
+d AS (SELECT "partition", max("offset") AS done FROM pipeline_outcomes
+      WHERE component = 'kafka_postgres_consumer' AND outcome = 'consumed' GROUP BY 1),
+l AS (SELECT h."partition", (CASE WHEN d.done IS NULL THEN h.high ELSE greatest(0, h.high - d.done - 1) END)::BIGINT
+        AS lag FROM h LEFT JOIN d USING ("partition"))
+SELECT * FROM l UNION ALL SELECT NULL, max(lag) FROM l
+"""
+
+CAPTURE_RUN_SUMMARY_SQL = """
+SELECT r.id AS run_id, r.started_at_utc, r.ended_at_utc, r.status,
+  count(o.outcome) FILTER (WHERE o.outcome = 'stored')::BIGINT AS stored,
+  count(o.outcome) FILTER (WHERE o.outcome = 'duplicate')::BIGINT AS duplicates,
+  count(o.outcome) FILTER (WHERE o.outcome = 'ignored')::BIGINT AS ignored
+FROM capture_runs r LEFT JOIN pipeline_outcomes o ON o.run_id = r.id AND o.component = 'mqtt_raw_listener'
+GROUP BY r.id, r.started_at_utc, r.ended_at_utc, r.status
+"""
+
+COMPONENT_FRESHNESS_SQL = """
+SELECT component, max(ts) AS last_ts,
+  (epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00') - epoch_us(max(ts))) / 1000000.0 AS age_seconds
+FROM pipeline_outcomes
+WHERE (component = 'mqtt_kafka_bridge' AND outcome = 'published')
+   OR (component = 'kafka_postgres_consumer' AND outcome = 'consumed')
+GROUP BY component
+"""

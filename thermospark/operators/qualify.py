@@ -121,3 +121,49 @@ def qualify_fixed_range(
         .withColumn("status", status)
         .withColumn("deviation_c", dev.cast("double"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Staged readings: cleaned state and alarm, ingestion delay in seconds.
+STAGED_SQL = """
+SELECT raw_hash, source_event_id, event_time, received_at, machine_id, machine_type, site_id, zone, room_id,
+  batch_id, upper(state) AS state, nullif(upper(alarm_code), '') AS alarm_code, temperature_c, humidity_pct,
+  (epoch_us(received_at) - epoch_us(event_time)) / 1000000.0 AS ingestion_delay_seconds
+FROM raw_events WHERE event_time IS NOT NULL AND machine_id IS NOT NULL
+"""
+
+# Every staged reading judged against its machine type's rule.
+QUALIFIED_SQL = f"""
+WITH s AS ({STAGED_SQL}), j AS (
+  SELECT s.*, r.measurement_context, r.threshold_min_c, r.threshold_max_c, r.temperature_rule_eligible,
+    r.expected_interval_seconds,
+    CASE WHEN coalesce(r.temperature_rule_eligible, false) = false THEN 'NOT_APPLICABLE'
+         WHEN s.temperature_c IS NULL THEN 'OK'
+         WHEN s.temperature_c < r.threshold_min_c THEN 'TOO_COLD'
+         WHEN s.temperature_c > r.threshold_max_c THEN 'TOO_HOT' ELSE 'OK' END AS temperature_status
+  FROM s LEFT JOIN measurement_rules r ON s.machine_type = r.machine_type
+)
+SELECT *, CAST(CASE WHEN temperature_status = 'NOT_APPLICABLE' THEN NULL
+                    WHEN temperature_status = 'TOO_COLD' THEN threshold_min_c - temperature_c
+                    WHEN temperature_status = 'TOO_HOT' THEN temperature_c - threshold_max_c
+                    ELSE 0 END AS DECIMAL(8,3)) AS deviation_c
+FROM j
+"""
+
+STAGE_EVENTS_SQL = f"""
+SELECT raw_hash, machine_id, machine_type, event_time, state, alarm_code, temperature_c, ingestion_delay_seconds
+FROM ({STAGED_SQL})
+"""
+
+QUALIFY_READINGS_SQL = f"""
+SELECT raw_hash, machine_id, machine_type, measurement_context, threshold_min_c, threshold_max_c,
+  temperature_rule_eligible, temperature_status, deviation_c
+FROM ({QUALIFIED_SQL})
+"""
+
+READING_FACTS_SQL = f"""
+SELECT raw_hash, event_time, machine_id, room_id, batch_id, temperature_c, temperature_status, deviation_c,
+  ingestion_delay_seconds
+FROM ({QUALIFIED_SQL})
+"""
