@@ -56,8 +56,12 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
 
 def _terms_matching(haystack: Column, terms: Sequence[str]) -> Column:
-    arr = F.array(*[F.lit(t) for t in terms])
-    return F.filter(arr, lambda t: F.contains(haystack, F.lower(t)))
+    """The terms (in order) whose lower case occurs in ``haystack``; plain code-generated tests, no lambda."""
+    return F.array_compact(F.array(*[F.when(haystack.contains(t.lower()), F.lit(t)) for t in terms]))
+
+
+def _first_matching(haystack: Column, terms: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(haystack.contains(t.lower()), F.lit(t)) for t in terms])
 
 
 def classify_messages(
@@ -72,9 +76,10 @@ def classify_messages(
     machine signal when it is a non-empty object with a signal field as a
     top-level key; otherwise a possible signal when any term matched.
     """
-    haystack = F.lower(F.concat(F.col("topic"), F.lit(" "), F.col("payload_text")))
+    rows = J.evaluate_once(parsed, _haystack=F.lower(F.concat(F.col("topic"), F.lit(" "), F.col("payload_text"))))
+    haystack = F.col("_haystack")
     terms = _terms_matching(haystack, [*keywords, *signal_fields])
-    supplier = F.try_element_at(_terms_matching(haystack, suppliers), F.lit(1))
+    supplier = _first_matching(haystack, suppliers)
     matched = F.when(supplier.isNotNull(), F.concat(terms, F.array(supplier))).otherwise(terms)
     non_empty_object = F.col("is_object") & (F.size("keys") > 0)
     is_signal = non_empty_object & F.arrays_overlap(F.col("keys"), F.array(*[F.lit(s) for s in signal_fields]))
@@ -86,7 +91,7 @@ def classify_messages(
     mid = F.nullif(J.text_field(F.col("_value"), "machine_id"), F.lit(""))
     aid = F.nullif(J.text_field(F.col("_value"), "asset_id"), F.lit(""))
     return (
-        parsed.withColumn("_matched", matched)
+        rows.withColumn("_matched", matched)
         .withColumn("supplier", supplier)
         .withColumn("classification", classification)
         .withColumn(
@@ -96,7 +101,7 @@ def classify_messages(
             ),
         )
         .withColumn("machine_id", F.when(non_empty_object, F.coalesce(mid, aid)))
-        .drop("_matched")
+        .drop("_matched", "_haystack")
     )
 
 

@@ -398,6 +398,11 @@ def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.evaluate_alerts(_t(spark, root, "metric_samples"))
 
 
+def outcome_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Minute ends at which the delivery-error or dead-letter alert fires, with the events behind it."""
+    return monitoring.outcome_alerts(_t(spark, root, "pipeline_outcomes"))
+
+
 def platform_health(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.platform_health(_t(spark, root, "metric_samples"))
 
@@ -547,6 +552,16 @@ def journal_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def envelope_load(spark: SparkSession, root: str) -> DataFrame:
+    """Batch load of the envelope log into an empty raw table: the rows appended, one per new hash."""
+    out = scratch_dir(spark, "envelope-load")
+    result = jobs.envelope_load(spark, _t(spark, root, "envelope_records"), f"{out}/raw", f"{out}/dead_letters")
+    return result.output.select(
+        "raw_hash", "source_event_id", "event_time", "received_at", "machine_id", "machine_type", "temperature_c",
+        "state", "alarm_code", "payload_json",
+    )
+
+
 def weather_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.weather_load(spark, _t(spark, root, "weather_responses"), scratch_dir(spark, "weather")).output
 
