@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from thermospark.functions import json as J
 from thermospark.functions.frames import one_row
 from thermospark.functions.numeric import pct, seconds_between
+from thermospark.functions.quantiles import attach_quantiles, exact_quantiles
 from thermospark.functions.windows import day_bucket, neighbours
 from thermospark.operators.qualify import QUALIFIED_SQL, STATUS_COLD, STATUS_HOT, STATUS_NA, STATUS_OK
 
@@ -55,12 +56,12 @@ def reading_gaps(flat: DataFrame) -> DataFrame:
 
 
 def gap_summary(gaps: DataFrame) -> DataFrame:
-    """Per machine: events, median and maximum gap (NULL gaps ignored)."""
-    return gaps.groupBy("event_machine_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.median("gap_seconds").alias("median_gap_seconds"),
-        F.max("gap_seconds").alias("max_gap_seconds"),
+    """Per machine: events, median and maximum gap (NULL gaps ignored; exact median, see functions.quantiles)."""
+    stats = gaps.groupBy("event_machine_id").agg(
+        F.count(F.lit(1)).alias("events"), F.max("gap_seconds").alias("max_gap_seconds")
     )
+    out = attach_quantiles(gaps, stats, ["event_machine_id"], "gap_seconds", [0.5], ["median_gap_seconds"])
+    return out.select("event_machine_id", "events", "median_gap_seconds", "max_gap_seconds")
 
 
 def dataset_profile(journal: DataFrame, flat: DataFrame, column_count: int = len(FLAT_COLUMNS)) -> DataFrame:
@@ -136,14 +137,16 @@ def machine_summary(flat: DataFrame, rules: DataFrame) -> DataFrame:
     """Per machine, type and context (NULL keys kept): readings, min / median / max temperature, receive range."""
     ctx = F.broadcast(rules.select(F.col("machine_type").alias("event_machine_type"), "measurement_context"))
     rows = flat.where(~F.col("parse_error")).join(ctx, "event_machine_type", "left")
-    return rows.groupBy("event_machine_id", "event_machine_type", "measurement_context").agg(
+    keys = ["event_machine_id", "event_machine_type", "measurement_context"]
+    stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("event_temperature_c").alias("min_c"),
-        F.median("event_temperature_c").alias("median_c"),
         F.max("event_temperature_c").alias("max_c"),
         F.min("received_at_utc").alias("first_received"),
         F.max("received_at_utc").alias("last_received"),
     )
+    out = attach_quantiles(rows, stats, keys, "event_temperature_c", [0.5], ["median_c"])
+    return out.select(*keys, "readings", "min_c", "median_c", "max_c", "first_received", "last_received")
 
 
 def temperature_distribution(flat: DataFrame) -> DataFrame:
@@ -151,13 +154,8 @@ def temperature_distribution(flat: DataFrame) -> DataFrame:
     rows = flat.where(F.col("event_temperature_c").isNotNull()).select(
         "event_machine_type", F.col("event_temperature_c").alias("t")
     )
-    q = rows.groupBy("event_machine_type").agg(F.percentile("t", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(
-        "event_machine_type",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
+    q = exact_quantiles(rows, ["event_machine_type"], "t", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
     q = q.withColumnRenamed("event_machine_type", "_type")
