@@ -20,6 +20,7 @@ from thermospark import config
 from thermospark.functions.numeric import micros_between
 from thermospark.functions.windows import day_bucket, neighbours, running_count
 from thermospark.operators.qualify import OUT_OF_RANGE, QUALIFIED_SQL, STATUS_NA
+from thermospark.session import cut_lineage
 
 ORDER = ("event_time", "raw_hash")
 
@@ -39,7 +40,7 @@ def reading_neighbours(qualified: DataFrame) -> DataFrame:
         lag_cols=["is_out", "event_time"],
         lead_cols=["event_time"],
     )
-    return out.withColumnRenamed("prev_is_out", "prev_is_out")
+    return out
 
 
 def number_excursions(neighboured: DataFrame, max_gap_seconds: int = config.EXCURSION_MAX_GAP_SECONDS) -> DataFrame:
@@ -48,7 +49,9 @@ def number_excursions(neighboured: DataFrame, max_gap_seconds: int = config.EXCU
     starts = F.col("is_out") & (
         F.col("prev_is_out").isNull() | ~F.col("prev_is_out") | (gap_us > F.lit(max_gap_seconds * 1_000_000))
     )
-    flagged = neighboured.withColumn("_starts", starts)
+    # The flags feed both the per-day counts and the per-day totals; checkpointing
+    # them keeps the readings from being scanned and shuffled twice.
+    flagged = cut_lineage(neighboured.withColumn("_starts", starts))
     numbered = running_count(flagged, ["machine_id"], ORDER, "_day", "_starts", "excursion_number")
     return numbered.where(F.col("is_out")).drop("_starts")
 

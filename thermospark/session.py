@@ -54,7 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="thermospark-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder
 
 
@@ -63,3 +64,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder and return the checkpointed frame.
+
+    Used where one intermediate result feeds two branches that would otherwise
+    each recompute it (with their own shuffles); the checkpoint also survives
+    the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
