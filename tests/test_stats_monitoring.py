@@ -88,7 +88,7 @@ def test_throughput_zero_fills(spark):
     ]
     out = monitoring.throughput(spark.createDataFrame(rows, OUTCOMES)).where("stage = 'received'").orderBy("window_end")
     rates = [(r.window_end, r.rate_per_s) for r in out.collect()]
-    assert rates == [(T0 + dt.timedelta(minutes=1), 1 / 60), (T0 + dt.timedelta(minutes=2), 0.0),
+    assert rates == [(T0, 0.0), (T0 + dt.timedelta(minutes=1), 1 / 60), (T0 + dt.timedelta(minutes=2), 0.0),
                      (T0 + dt.timedelta(minutes=3), 0.0), (T0 + dt.timedelta(minutes=4), 1 / 60)]
 
 

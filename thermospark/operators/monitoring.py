@@ -72,8 +72,8 @@ def consumer_lag(records: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def throughput(outcomes: DataFrame, stages=THROUGHPUT_STAGES, width_seconds: int = 60) -> DataFrame:
-    """Messages per second over the trailing minute for each stage, every minute from the first to the
-    last minute of data; minutes without rows give 0."""
+    """Messages per second over the trailing minute for each stage, every minute from the minute of the
+    first row to the first minute boundary after the last row; minutes without rows give 0."""
     stage = F.lit(None).cast("string")
     for name, component, outcome in reversed(stages):
         stage = F.when((F.col("component") == component) & (F.col("outcome") == outcome), F.lit(name)).otherwise(stage)
@@ -81,7 +81,7 @@ def throughput(outcomes: DataFrame, stages=THROUGHPUT_STAGES, width_seconds: int
     counts = rows.select("stage", F.explode(window_ends(F.col("ts"), width_seconds)).alias("window_end")).groupBy(
         "stage", "window_end"
     ).agg(F.count(F.lit(1)).alias("_n"))
-    span = rows.agg(minute_ceiling(F.min("ts")).alias("_first"), minute_ceiling(F.max("ts")).alias("_last"))
+    span = rows.agg(F.date_trunc("minute", F.min("ts")).alias("_first"), minute_ceiling(F.max("ts")).alias("_last"))
     grid = span.select(
         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MINUTE"))).alias("window_end")
     ).select("window_end", F.explode(F.array(*[F.lit(s[0]) for s in stages])).alias("stage"))
