@@ -11,7 +11,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from thermospark.operators import ingest
 

@@ -44,7 +44,8 @@ def test_distributed_metrics_equals_batch(spark, sf0001):
     batch = queries.site_daily_quality(spark, sf0001)
     cols = batch.columns
     assert sorted(result.output.select(*cols).collect()) == sorted(batch.collect())
-    assert os.path.isdir(f"{root}/run_record") and result.counts["status"] == "success"
+    run = os.path.dirname(result.paths["output"])
+    assert os.path.isdir(f"{run}/run_record") and result.counts["status"] == "success"
 
 
 def test_capture_stream_equals_batch_and_restarts_clean(spark, sf0001):

@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("tables", help="folder holding <table>.parquet")
     run.add_argument("--show", type=int, default=20)
-    run.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--out", help="write the result as Parquet to this new path instead of showing it")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else configure(SparkSession.builder.getOrCreate())
     df = catalog[args.name](spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import checks, excursions as exc, ingest, legacy, marts, qualify, weather
 from thermospark.operators import audit, stats
-from thermospark.session import scratch_dir
+from thermospark.session import new_run_folder, scratch_dir
 from thermospark.sources import files
 
 
@@ -26,8 +25,8 @@ def _now() -> dt.datetime:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table (cuts lineage, survives executor loss)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new ``path`` and return the written table (cuts lineage, survives executor loss)."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -46,7 +45,7 @@ def pin(df: DataFrame, fallback_path: str) -> DataFrame:
 def write_record(spark: SparkSession, record: dict, path: str) -> None:
     """Save a run record as one JSON document."""
     spark.createDataFrame([(json.dumps(record, default=str, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(path)
 
 
@@ -71,8 +70,8 @@ def daily_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, root: str
     (``read_published``), so all four tables switch together and a failed run
     leaves the previous publication readable.
     """
-    run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    run = f"{root}/runs/{run_id}"
+    run = new_run_folder(root)
+    run_id = run.rsplit("/", 1)[-1]
     raw_s = pin(raw, f"{run}/input/raw_events")
     rules_s = stage(rules, f"{run}/input/measurement_rules")
     q = qualify.qualify_readings(qualify.stage_events(raw_s), rules_s)
@@ -114,7 +113,11 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def distributed_daily_metrics(spark: SparkSession, raw: DataFrame, root: str) -> JobResult:
     """Export payloads as JSON Lines, read them back with the fixed schema, judge cold-room and
-    dispatch readings against 2-8 °C and write site daily quality partitioned by date, with a run record."""
+    dispatch readings against 2-8 °C and write site daily quality partitioned by date, with a run record.
+
+    Each run writes into its own folder under ``root``; the latest run's output is the current one.
+    """
+    root = new_run_folder(root)
     export_path = f"{root}/payload_jsonl"
     files.export_payload_jsonl(raw, export_path)
     payloads = files.read_payload_jsonl(spark, export_path)
@@ -207,7 +210,7 @@ def weather_load(spark: SparkSession, responses: DataFrame, root: str) -> JobRes
     """Hash and archive weather records, then load one flat snapshot per new payload hash."""
     records = stage(weather.weather_records(responses).drop("_payload"), scratch_dir(spark, "weather-records"))
     records = records.withColumn("_payload", F.try_parse_json(F.col("payload_text")))
-    files.write_weather_records(records, f"{root}/archive")
+    files.write_weather_records(records, f"{root}/archive")  # appends: earlier archives stay
     snapshots = weather.first_snapshot_per_hash(weather.weather_snapshots(records))
     target_path = f"{root}/snapshots"
     target = _existing(spark, target_path, snapshots)
@@ -230,6 +233,7 @@ def weather_load(spark: SparkSession, responses: DataFrame, root: str) -> JobRes
 def legacy_sensor_load(spark: SparkSession, messages: DataFrame, batches: DataFrame, products: DataFrame, root: str) -> JobResult:
     """Write legacy sensor events, report payloads lacking a required field, and judge each event
     against its batch's product limits."""
+    root = new_run_folder(root)
     payloads = legacy.legacy_payloads(messages)
     events = stage(legacy.legacy_sensor_events(payloads), f"{root}/sensor_events")
     rejects = stage(legacy.legacy_rejects(payloads), f"{root}/incomplete_payloads")
@@ -242,7 +246,8 @@ def legacy_sensor_load(spark: SparkSession, messages: DataFrame, batches: DataFr
 
 def quality_audit(spark: SparkSession, journal: DataFrame, runs: DataFrame, rules: DataFrame, raw: DataFrame, root: str) -> JobResult:
     """Run the journal audit: profile, rule comparison, machine and gap summaries, room contingency with
-    exact tests; every part is written under ``root`` and the one-row summary is returned."""
+    exact tests; every part is written under a new run folder of ``root`` and the one-row summary is returned."""
+    root = new_run_folder(root)
     flat = stage(audit.flatten_journal(journal), f"{root}/flat_journal")
     parts = {
         "dataset_profile": audit.dataset_profile(journal, flat),
@@ -257,6 +262,6 @@ def quality_audit(spark: SparkSession, journal: DataFrame, runs: DataFrame, rule
     parts["room_contingency"] = contingency
     parts["fisher_exact"] = stats.room_fisher_tests(contingency)
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
     summary = stage(audit.audit_summary(flat, rules, runs, journal), f"{root}/audit_summary")
     return JobResult(summary, {}, {name: f"{root}/{name}" for name in parts})

@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermospark.operators import excursions as exc
 from thermospark.operators import marts, qualify
+from thermospark.session import new_run_folder
 
 
 def materialize(spark: SparkSession, views: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Register ``views`` and write ``tables`` (overwrite) to ``root/<name>``; returns the table paths."""
+    """Register ``views`` and rebuild ``tables`` in a new run folder under ``root``; returns the table paths.
+
+    Each rebuild is a new folder, so a reader of an earlier build is never cut off.
+    """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    run = new_run_folder(root)
     paths = {}
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{run}/{name}"
+        df.write.mode("errorifexists").parquet(path)
         spark.read.parquet(path).createOrReplaceTempView(name)
         paths[name] = path
     return paths

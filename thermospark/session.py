@@ -78,3 +78,23 @@ def cut_lineage(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+def new_run_folder(root: str) -> str:
+    """A folder under ``root`` that no earlier run used: ``<root>/runs/<UTC time>-<random>``.
+
+    Jobs write every output of a run there and never replace what a caller's
+    path already holds.
+    """
+    import datetime as dt
+    import uuid
+
+    return f"{root.rstrip('/')}/runs/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

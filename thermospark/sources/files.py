@@ -51,9 +51,9 @@ def payload_lines(raw: DataFrame) -> DataFrame:
 
 
 def export_payload_jsonl(raw: DataFrame, path: str) -> DataFrame:
-    """Write raw payloads as JSON Lines files in event order; returns the numbered lines."""
+    """Write raw payloads as JSON Lines files in event order to a new ``path``; returns the numbered lines."""
     lines = payload_lines(raw)
-    lines.orderBy("line_number").select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+    lines.orderBy("line_number").select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
     return lines
 
 
@@ -64,9 +64,10 @@ def read_payload_jsonl(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "observation_date") -> None:
-    """Overwrite Parquet output partitioned by ``by``; rows are clustered by the partition value first,
-    so each task writes few files."""
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    """Write Parquet partitioned by ``by`` to a new ``path`` (a job gives each run its own folder, so a
+    run's output replaces the previous one for readers without deleting it). Rows are clustered by the
+    partition value first, so each task writes few files."""
+    df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
