@@ -87,3 +87,36 @@ def test_bridge_stream_counts_add_up(spark, sf0001):
         F.sum("events").alias("n")).collect()}
     assert counts["received"] == read_table(spark, sf0001, "broker_messages").count()
     assert counts["published"] + counts.get("rejected", 0) == counts["received"]
+
+
+def _split_table(spark, root, name, parts, out):
+    """Write ``name`` as ``parts`` files ordered by its arrival column, one micro-batch per file."""
+
+    order = {"broker_messages": "seq", "envelope_records": "offset"}[name]
+    df = read_table(spark, root, name)
+    folder = f"{out}/{name}.parquet"
+    df.repartitionByRange(parts, order).write.parquet(folder)
+    return out
+
+
+def test_streams_over_many_micro_batches_equal_batch(spark, sf0001):
+    tables = _split_table(spark, sf0001, "broker_messages", 4, scratch_dir(spark, "split"))
+    _split_table(spark, sf0001, "envelope_records", 3, tables)
+
+    capture = scratch_dir(spark, "capture-many")
+    streams.capture_run(spark, read_stream(spark, tables, "broker_messages", max_files_per_trigger=1), capture)
+    journal = streams.journal_table(spark, capture)
+    batch = queries.capture_journal_rows(spark, sf0001)
+    assert sorted(r.raw_hash for r in journal.collect()) == sorted(r.raw_hash for r in batch.collect())
+    assert journal.groupBy("raw_hash").count().where("count > 1").count() == 0
+    assert spark.read.parquet(f"{capture}/outcomes").select("batch_id").distinct().count() == 4
+
+    ingest_root = scratch_dir(spark, "ingest-many")
+    streams.ingest_stream(read_stream(spark, tables, "envelope_records", max_files_per_trigger=1),
+                          ingest_root).awaitTermination()
+    raw = streams.raw_table(spark, ingest_root)
+    assert raw.groupBy("raw_hash").count().where("count > 1").count() == 0
+    one_batch = scratch_dir(spark, "ingest-one")
+    streams.ingest_stream(read_stream(spark, sf0001, "envelope_records"), one_batch).awaitTermination()
+    assert sorted(r.raw_hash for r in raw.collect()) == sorted(
+        r.raw_hash for r in streams.raw_table(spark, one_batch).collect())

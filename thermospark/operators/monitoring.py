@@ -190,7 +190,8 @@ def series_key(labels: Column) -> Column:
 
 def evaluate_alerts(samples: DataFrame, rules=ALERT_RULES) -> DataFrame:
     """Alert episodes per rule and series: pending from the first sample where the condition holds,
-    firing once it has held for the rule's duration, ended at the first sample where it no longer holds.
+    firing at the first sample at which it has held for the rule's duration, ended at the first sample
+    where it no longer holds (samples are the evaluation times).
 
     Each series is scanned in time order; its samples grow with the scrape
     interval and the time span, not with the data volume.
@@ -204,21 +205,23 @@ def evaluate_alerts(samples: DataFrame, rules=ALERT_RULES) -> DataFrame:
         runs = s.withColumn(
             "_start", F.col("_on") & ~F.coalesce(F.lag("_on").over(w), F.lit(False))
         ).withColumn("_run", F.sum(F.col("_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        off = runs.where(~F.col("_on")).select("series", "_run", "ts")
-        episodes = runs.where(F.col("_on")).groupBy("series", "_run").agg(
-            F.min("ts").alias("pending_at"), F.max("ts").alias("last_true_at")
+        on = runs.where(F.col("_on")).withColumn(
+            "_start", F.min("ts").over(Window.partitionBy("series", "_run"))
         )
-        ended = off.groupBy("series", "_run").agg(F.min("ts").alias("ended_at"))
-        held = F.unix_micros("last_true_at") - F.unix_micros("pending_at") >= F.lit(hold * 1_000_000)
+        held_long_enough = F.unix_micros("ts") - F.unix_micros("_start") >= F.lit(hold * 1_000_000)
+        episodes = on.groupBy("series", "_run").agg(
+            F.min("ts").alias("pending_at"), F.min(F.when(held_long_enough, F.col("ts"))).alias("firing_at")
+        )
+        ended = runs.where(~F.col("_on")).groupBy("series", "_run").agg(F.min("ts").alias("ended_at"))
         parts.append(
             episodes.join(ended, ["series", "_run"], "left").select(
                 F.lit(name).alias("alert"),
                 F.lit(severity).alias("severity"),
                 "series",
                 "pending_at",
-                F.when(held, F.col("pending_at") + F.make_interval(secs=F.lit(hold))).alias("firing_at"),
+                "firing_at",
                 "ended_at",
-                F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
+                F.when(F.col("firing_at").isNotNull(), F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
             )
         )
     out = parts[0]
