@@ -34,6 +34,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
     if isinstance(value, (list, tuple)):

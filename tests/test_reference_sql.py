@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from thermospark import queries
-from thermospark.operators import audit, checks, dashboards, excursions, kpis, live, marts, monitoring, qualify
+from thermospark.operators import audit, checks, dashboards, excursions, ingest, kpis, live, marts, monitoring, qualify
 
 REFERENCE_SQL = {
     "stage_events": qualify.STAGE_EVENTS_SQL,
@@ -44,6 +44,14 @@ REFERENCE_SQL = {
     "component_freshness": monitoring.COMPONENT_FRESHNESS_SQL,
     "in_transit_batches": kpis.IN_TRANSIT_BATCHES_SQL,
     "collection_checks": kpis.COLLECTION_CHECKS_SQL,
+    "data_coverage": kpis.DATA_COVERAGE_SQL,
+    "excursion_drivers": kpis.EXCURSION_DRIVERS_SQL,
+    "quality_guardrails": kpis.QUALITY_GUARDRAILS_SQL,
+    "alert_tiers": kpis.ALERT_TIERS_SQL,
+    "exposed_batch_rate": kpis.EXPOSED_BATCH_RATE_SQL,
+    "quality_gate": checks.QUALITY_GATE_SQL,
+    "filter_topics": ingest.FILTER_TOPICS_SQL,
+    "assign_source_ids": ingest.ASSIGN_SOURCE_IDS_SQL,
 }
 
 

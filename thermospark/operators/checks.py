@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from thermospark import config
 from thermospark.functions.frames import one_row
-from thermospark.operators.excursions import EXCURSION_KEY
-from thermospark.operators.marts import DAILY_KEY
+from thermospark.operators.excursions import EXCURSION_KEY, EXCURSIONS_SQL
+from thermospark.operators.marts import DAILY_KEY, DAILY_QUALITY_SQL
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -171,3 +171,13 @@ SELECT max_loaded_at,
        ELSE 'pass' END AS status
 FROM m
 """
+
+# The publication gate's four counts and verdict.
+QUALITY_GATE_SQL = f"""
+WITH q AS (SELECT count(*) AS n FROM raw_events WHERE event_time IS NOT NULL AND machine_id IS NOT NULL)
+SELECT (SELECT count(*) FROM raw_events)::BIGINT AS raw_rows, (SELECT n FROM q)::BIGINT AS fact_rows,
+  (SELECT count(*) FROM ({DAILY_QUALITY_SQL}))::BIGINT AS daily_rows,
+  (SELECT count(*) FROM ({EXCURSIONS_SQL}))::BIGINT AS excursion_rows,
+  (SELECT count(*) FROM raw_events) > 0 AND (SELECT n FROM q) = (SELECT count(*) FROM raw_events)
+    AND (SELECT count(*) FROM ({DAILY_QUALITY_SQL})) > 0 AS passed
+"""

@@ -467,3 +467,16 @@ def new_rows(
     first = first_per_key(candidates, key, F.struct(*[F.col(c) for c in order]))
     known = target.select(key).join(first.select(key), on=key, how="left_semi")
     return first.join(known, on=key, how="left_anti")
+
+
+# Reference SQL (DuckDB).
+
+FILTER_TOPICS_SQL = """
+SELECT seq, topic, payload, qos, retained, broker, received_at FROM broker_messages
+WHERE starts_with(topic, 'pharma/production/') OR starts_with(topic, 'pharma/coldchain/')
+"""
+
+ASSIGN_SOURCE_IDS_SQL = """
+SELECT DISTINCT "partition", "offset", -(("partition" + 1) * 1000000000000 + "offset" + 1) AS source_event_id
+FROM envelope_records
+"""
