@@ -30,7 +30,8 @@ def test_fisher_room_pair_details(spark):
     rows = {(r.room_a, r.room_b): r for r in stats.room_fisher_tests(contingency).collect()}
     r = rows[("CF-008", "QF-002")]
     assert math.isclose(r.p_value, 0.227318, rel_tol=1e-6) and r.odds_ratio == math.inf
-    assert r.rate_diff_points == 3.51 and r.reject is False
+    assert math.isclose(r.rate_diff_points, 100 * 2 / 57) and round(r.rate_diff_points, 2) == 3.51
+    assert r.reject is False
     assert rows[("CF-008", "ZZ-000")].p_value == 1.0
     assert set(rows) == {("CF-008", "QF-002"), ("CF-008", "ZZ-000"), ("QF-002", "ZZ-000")}
 

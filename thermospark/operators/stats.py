@@ -88,7 +88,7 @@ def fisher_exact(tables: DataFrame, key_cols, a: str, b: str, c: str, d: str, al
         *keys,
         "p_value",
         odds.alias("odds_ratio"),
-        F.round(rate_a - rate_b, 2).alias("rate_diff_points"),
+        (rate_a - rate_b).alias("rate_diff_points"),
         (F.col("p_value") < alpha).alias("reject"),
     )
     return out
