@@ -150,8 +150,11 @@ def machine_summary(flat: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def temperature_distribution(flat: DataFrame) -> DataFrame:
-    """Box-plot numbers per machine type: quartiles (linear), 1.5 IQR whiskers and the outlier count."""
-    rows = flat.where(F.col("event_temperature_c").isNotNull()).select(
+    """Box-plot numbers per machine type: quartiles (linear), 1.5 IQR whiskers and the outlier count.
+
+    Readings without a machine type have no box of their own and are left out.
+    """
+    rows = flat.where(F.col("event_temperature_c").isNotNull() & F.col("event_machine_type").isNotNull()).select(
         "event_machine_type", F.col("event_temperature_c").alias("t")
     )
     q = exact_quantiles(rows, ["event_machine_type"], "t", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
