@@ -132,7 +132,7 @@ def quality_gate(raw: DataFrame, facts: DataFrame, daily: DataFrame, excursion_r
 
 # Reference SQL (DuckDB) for the default checks.
 
-CHECK_NOT_NULL_SQL = "SELECT * FROM machines WHERE zone IS NULL"
+CHECK_NOT_NULL_SQL = "SELECT machine_id, zone FROM machines WHERE zone IS NULL"
 
 CHECK_UNIQUE_SQL = """
 SELECT source_event_id AS value, count(*)::BIGINT AS occurrences FROM raw_events

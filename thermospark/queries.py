@@ -316,8 +316,14 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str, table: str = "machines", column: str = "zone") -> DataFrame:
-    """Rows of ``table`` whose ``column`` is NULL (by default machines without a zone)."""
-    return checks.check_not_null(_t(spark, root, table), column)
+    """Rows of ``table`` whose ``column`` is NULL (by default machines without a zone), as key and column.
+
+    Every table here leads with its key (machine_id, raw_hash, batch_id), so the failing rows are
+    reported by that key and the checked column.
+    """
+    df = _t(spark, root, table)
+    key = df.columns[0]
+    return checks.check_not_null(df, column).select(*dict.fromkeys([key, column]))
 
 
 def check_unique(spark: SparkSession, root: str, table: str = "raw_events", column: str = "source_event_id") -> DataFrame:
