@@ -97,9 +97,7 @@ def hourly_counts(journal: DataFrame) -> DataFrame:
 
 
 def _eligible_types(rules: DataFrame) -> DataFrame:
-    return F.broadcast(
-        rules.where(F.col("temperature_rule_eligible")).select(F.col("machine_type").alias("event_machine_type"))
-    )
+    return rules.where(F.col("temperature_rule_eligible")).select(F.col("machine_type").alias("event_machine_type"))
 
 
 def rule_comparison(flat: DataFrame, rules: DataFrame, lo: float = 2.0, hi: float = 8.0) -> DataFrame:
@@ -135,7 +133,7 @@ def rule_comparison(flat: DataFrame, rules: DataFrame, lo: float = 2.0, hi: floa
 
 def machine_summary(flat: DataFrame, rules: DataFrame) -> DataFrame:
     """Per machine, type and context (NULL keys kept): readings, min / median / max temperature, receive range."""
-    ctx = F.broadcast(rules.select(F.col("machine_type").alias("event_machine_type"), "measurement_context"))
+    ctx = rules.select(F.col("machine_type").alias("event_machine_type"), "measurement_context")
     rows = flat.where(~F.col("parse_error")).join(ctx, "event_machine_type", "left")
     keys = ["event_machine_id", "event_machine_type", "measurement_context"]
     stats = rows.groupBy(*keys).agg(

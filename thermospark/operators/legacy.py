@@ -55,7 +55,7 @@ def legacy_rejects(payloads: DataFrame) -> DataFrame:
 
 def _limits(batches: DataFrame, products: DataFrame) -> DataFrame:
     return batches.select("batch_id", "product_code").join(
-        F.broadcast(products.select("product_code", "temp_min_c", "temp_max_c")), "product_code", "inner"
+        products.select("product_code", "temp_min_c", "temp_max_c"), "product_code", "inner"
     )
 
 

@@ -44,8 +44,13 @@ def stage_events(raw: DataFrame) -> DataFrame:
 
 
 def rules_lookup(rules: DataFrame) -> DataFrame:
-    """The rule table, marked for broadcast: one row per machine type, a fixed handful of rows."""
-    return F.broadcast(rules.select("machine_type", *RULE_COLUMNS))
+    """The rule table's join columns: one row per machine type.
+
+    No broadcast hint: the table is a few hundred bytes, so Spark's own size
+    check broadcasts it, and a rule table that ever outgrew the threshold would
+    fall back to a shuffled join instead of failing on the driver.
+    """
+    return rules.select("machine_type", *RULE_COLUMNS)
 
 
 def temperature_status(temp, lo, hi, eligible) -> F.Column:
