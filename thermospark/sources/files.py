@@ -65,9 +65,13 @@ def read_payload_jsonl(spark: SparkSession, path: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, by: str = "observation_date") -> None:
     """Write Parquet partitioned by ``by`` to a new ``path`` (a job gives each run its own folder, so a
-    run's output replaces the previous one for readers without deleting it). Rows are clustered by the
-    partition value first, so each task writes few files."""
-    df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    run's output replaces the previous one for readers without deleting it).
+
+    Rows are clustered by the partition value with a rebalance, so each task writes few files; adaptive
+    execution splits a value that holds many rows (a busy day) over several tasks instead of writing it
+    from one, and merges small ones.
+    """
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
