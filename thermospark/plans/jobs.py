@@ -30,6 +30,20 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_all(frames: dict[str, DataFrame], paths: dict[str, str], workers: int = 4) -> dict[str, DataFrame]:
+    """Write independent frames concurrently (one Spark job each) and return the written tables by name.
+
+    The jobs share the cluster's cores: a small part does not wait behind a
+    large one, and the scheduler fills idle cores with the next part's tasks.
+    A failure in any write is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
+        futures = {name: pool.submit(stage, df, paths[name]) for name, df in frames.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def pin(df: DataFrame, fallback_path: str) -> DataFrame:
     """Fix the input of a job to the files it consists of now; later appends are not seen.
 
@@ -75,10 +89,12 @@ def daily_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, root: str
     raw_s = pin(raw, f"{run}/input/raw_events")
     rules_s = stage(rules, f"{run}/input/measurement_rules")
     q = qualify.qualify_readings(qualify.stage_events(raw_s), rules_s)
-    facts = stage(qualify.reading_facts(q), f"{run}/tables/reading_facts")
-    daily = stage(marts.daily_quality(q), f"{run}/tables/daily_quality")
-    excursion_rows = stage(exc.excursions(q), f"{run}/tables/excursions")
-    traceability = stage(marts.batch_traceability(excursion_rows), f"{run}/tables/batch_traceability")
+    built = stage_all(
+        {"reading_facts": qualify.reading_facts(q), "daily_quality": marts.daily_quality(q), "excursions": exc.excursions(q)},
+        {name: f"{run}/tables/{name}" for name in BUILT_TABLES},
+    )
+    facts, daily, excursion_rows = built["reading_facts"], built["daily_quality"], built["excursions"]
+    stage(marts.batch_traceability(excursion_rows), f"{run}/tables/batch_traceability")
 
     tests = stage(checks.run_checks(raw_s, rules_s, facts, daily, excursion_rows), f"{run}/checks")
     gate = checks.quality_gate(raw_s, facts, daily, excursion_rows).first()
@@ -261,7 +277,8 @@ def quality_audit(spark: SparkSession, journal: DataFrame, runs: DataFrame, rule
     contingency = audit.room_contingency(qualify.qualify_readings(qualify.stage_events(raw), rules))
     parts["room_contingency"] = contingency
     parts["fisher_exact"] = stats.room_fisher_tests(contingency)
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    summary = stage(audit.audit_summary(flat, rules, runs, journal), f"{root}/audit_summary")
+    parts["audit_summary"] = audit.audit_summary(flat, rules, runs, journal)
+    written = stage_all(parts, {name: f"{root}/{name}" for name in parts})
+    summary = written.pop("audit_summary")
+    parts.pop("audit_summary")
     return JobResult(summary, {}, {name: f"{root}/{name}" for name in parts})
