@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +34,23 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def stage_all(frames: dict[str, DataFrame], paths: dict[str, str], workers: int = 4) -> dict[str, DataFrame]:
-    """Write independent frames concurrently (one Spark job each) and return the written tables by name.
+def concurrently(tasks: dict[str, Callable[[], Any]], workers: int = 4) -> dict[str, Any]:
+    """Run independent actions (each one or more Spark jobs) from a few threads and return their results.
 
-    The jobs share the cluster's cores: a small part does not wait behind a
-    large one, and the scheduler fills idle cores with the next part's tasks.
-    A failure in any write is raised.
+    The jobs share the cluster's cores: a small one does not wait behind a
+    large one, and the scheduler fills idle cores with the next job's tasks.
+    A failure in any action is raised.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
-        futures = {name: pool.submit(stage, df, paths[name]) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: fut.result() for name, fut in futures.items()}
 
 
+def stage_all(frames: dict[str, DataFrame], paths: dict[str, str], workers: int = 4) -> dict[str, DataFrame]:
+    """Write independent frames concurrently and return the written tables by name."""
+    return concurrently({name: partial(stage, df, paths[name]) for name, df in frames.items()}, workers)
+
+
 def pin(df: DataFrame, fallback_path: str) -> DataFrame:
     """Fix the input of a job to the files it consists of now; later appends are not seen.
 
@@ -96,10 +103,14 @@ def daily_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, root: str
     facts, daily, excursion_rows = built["reading_facts"], built["daily_quality"], built["excursions"]
     stage(marts.batch_traceability(excursion_rows), f"{run}/tables/batch_traceability")
 
-    tests = stage(checks.run_checks(raw_s, rules_s, facts, daily, excursion_rows), f"{run}/checks")
-    gate = checks.quality_gate(raw_s, facts, daily, excursion_rows).first()
-    counts = {name: spark.read.parquet(f"{run}/tables/{name}").count() for name in BUILT_TABLES}
-    failed_tests = tests.where(~F.col("passed")).count()
+    done = concurrently({
+        "tests": partial(stage, checks.run_checks(raw_s, rules_s, facts, daily, excursion_rows), f"{run}/checks"),
+        "gate": checks.quality_gate(raw_s, facts, daily, excursion_rows).first,
+        **{name: spark.read.parquet(f"{run}/tables/{name}").count for name in BUILT_TABLES},
+    })
+    gate = done["gate"]
+    counts = {name: done[name] for name in BUILT_TABLES}
+    failed_tests = done["tests"].where(~F.col("passed")).count()
     passed = bool(gate["passed"])
     if passed:
         spark.createDataFrame([(run_id, run, _now())], "run_id string, path string, published_at timestamp").write.mode(
