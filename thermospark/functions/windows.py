@@ -5,6 +5,11 @@ machine alone would sort that share in a single task. These helpers partition
 by the machine *and* a time bucket (a UTC day by default), then patch the first
 and last row of each bucket from a per-bucket summary that is tiny next to the
 data (one row per machine and day). The result equals the unbucketed window.
+
+A machine's readings in one day are bounded by its sampling rate (86400 s over
+its expected interval), not by the size of the data, so the largest task of a
+scan stays the same however many days or machines the table holds. A finer
+bucket (an hour) can be passed where a sensor reports faster than that.
 """
 
 from __future__ import annotations
