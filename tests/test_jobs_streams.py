@@ -24,6 +24,21 @@ def test_journal_load_twice_inserts_nothing(spark, sf0001):
     assert spark.read.parquet(target).count() == first.counts["inserted"]
 
 
+def test_envelope_load_twice_adds_no_rows_or_dead_letters(spark, sf0001):
+    records = read_table(spark, sf0001, "envelope_records")
+    target = scratch_dir(spark, "envelopes-twice")
+    letters = scratch_dir(spark, "letters-twice")
+    first = jobs.envelope_load(spark, records, target, letters)
+    assert first.counts["inserted"] > 0 and first.counts["dead_letters"] > 0
+    assert spark.read.parquet(target).count() == first.counts["inserted"]
+    assert spark.read.parquet(letters).count() == first.counts["dead_letters"]
+    second = jobs.envelope_load(spark, records, target, letters)
+    assert second.counts["inserted"] == 0 and second.counts["dead_letters"] == 0
+    assert second.counts["duplicates"] == first.counts["inserted"] + first.counts["duplicates"]
+    assert spark.read.parquet(target).count() == first.counts["inserted"]
+    assert spark.read.parquet(letters).count() == first.counts["dead_letters"]
+
+
 def test_daily_build_publishes_only_on_pass(spark, sf0001):
     root = scratch_dir(spark, "build")
     raw = read_table(spark, sf0001, "raw_events")

@@ -183,7 +183,6 @@ def journal_load(spark: SparkSession, journal: DataFrame, target_path: str) -> J
     skipped, so loading the same journal twice appends nothing. Returns the
     appended rows; counts report inserted, duplicate, ignored and rejected rows.
     """
-    with_payload = journal.where(F.col("payload_json").isNotNull())
     normalized = ingest.normalize_journal(journal)
     checked = stage(ingest.enforce_raw_schema(normalized).drop("_payload"), scratch_dir(spark, "journal-checked"))
     rejected = checked.where(~F.col("ok")).select("raw_hash", "source_event_id", "reason")
@@ -191,12 +190,19 @@ def journal_load(spark: SparkSession, journal: DataFrame, target_path: str) -> J
     target = _existing(spark, target_path, passing)
     appended = stage(ingest.new_rows(passing, target, order=("source_event_id",)), scratch_dir(spark, "journal-new"))
     appended.write.mode("append").parquet(target_path)
+    n = concurrently({
+        "inserted": appended.count,
+        "rejected": rejected.count,
+        "journal": journal.count,
+        "normalized": normalized.count,
+        "passing": checked.where(F.col("ok")).count,
+    })
     counts = {
-        "inserted": appended.count(),
-        "rejected": rejected.count(),
-        "ignored": journal.count() - with_payload.count() + (with_payload.count() - normalized.count()),
+        "inserted": n["inserted"],
+        "rejected": n["rejected"],
+        "ignored": n["journal"] - n["normalized"],
+        "duplicates": n["passing"] - n["inserted"],
     }
-    counts["duplicates"] = checked.where(F.col("ok")).count() - counts["inserted"]
     return JobResult(appended, counts, {"target": target_path, "rejected": rejected})
 
 
@@ -217,16 +223,23 @@ def envelope_load(spark: SparkSession, records: DataFrame, target_path: str, dea
         ["source_topic", "source_partition", "source_offset"],
         "left_anti",
     )
-    new_letters.write.mode("append").parquet(dead_letter_path)
+    letters_written = stage(new_letters, scratch_dir(spark, "envelope-letters"))
     normalized = ingest.normalize_envelopes(validated, payload_text=False)
     checked = stage(ingest.enforce_raw_schema(normalized).drop("_payload"), scratch_dir(spark, "envelope-checked"))
     passing = checked.where(F.col("ok"))
     target = _existing(spark, target_path, ingest.raw_rows(passing))
     first = ingest.new_rows(passing, target, order=("_log_time", "partition", "offset"))
     appended = stage(ingest.raw_rows(first, F.current_timestamp()), scratch_dir(spark, "envelope-new"))
-    appended.write.mode("append").parquet(target_path)
-    counts = {"inserted": appended.count(), "dead_letters": new_letters.count(), "rejected": checked.where(~F.col("ok")).count()}
-    counts["duplicates"] = passing.count() - counts["inserted"]
+    n = concurrently({
+        "append": partial(appended.write.mode("append").parquet, target_path),
+        "letters": partial(letters_written.write.mode("append").parquet, dead_letter_path),
+        "inserted": appended.count,
+        "dead_letters": letters_written.count,
+        "rejected": checked.where(~F.col("ok")).count,
+        "passing": passing.count,
+    })
+    counts = {"inserted": n["inserted"], "dead_letters": n["dead_letters"], "rejected": n["rejected"]}
+    counts["duplicates"] = n["passing"] - counts["inserted"]
     return JobResult(appended, counts, {"target": target_path})
 
 
