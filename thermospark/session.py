@@ -18,9 +18,34 @@ SESSION_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the operators depend on to an existing session."""
-    for key, value in SESSION_SETTINGS.items():
+def scale_settings(shuffle_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizes for a run whose largest shuffle moves about ``shuffle_bytes``.
+
+    Scan splits and post-shuffle partitions target ``partition_bytes`` each, so
+    a task's input fits an executor's memory share without spilling. The
+    shuffle partition count is the upper bound adaptive execution starts from
+    and coalesces down from; it is not a fixed fan-out. The largest shuffle is
+    the readings' exchange on (machine, day): after column pruning it is a
+    fraction of the raw input, which is what ``shuffle_bytes`` should estimate.
+    """
+    partitions = max(1, -(-int(shuffle_bytes) // int(partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
+def configure(spark: SparkSession, shuffle_bytes: int | None = None) -> SparkSession:
+    """Apply the runtime settings the operators depend on to an existing session.
+
+    With ``shuffle_bytes`` the partition sizes of ``scale_settings`` are applied too.
+    """
+    settings = dict(SESSION_SETTINGS)
+    if shuffle_bytes is not None:
+        settings.update(scale_settings(shuffle_bytes))
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
