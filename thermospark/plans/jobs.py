@@ -9,18 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospark.operators import checks, excursions as exc, ingest, legacy, marts, qualify, weather
 from thermospark.operators import audit, stats
-from thermospark.session import new_run_folder, scratch_dir
+from thermospark.session import concurrently, new_run_folder, scratch_dir
 from thermospark.sources import files
 
 
@@ -34,18 +31,6 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def concurrently(tasks: dict[str, Callable[[], Any]], workers: int = 4) -> dict[str, Any]:
-    """Run independent actions (each one or more Spark jobs) from a few threads and return their results.
-
-    The jobs share the cluster's cores: a small one does not wait behind a
-    large one, and the scheduler fills idle cores with the next job's tasks.
-    A failure in any action is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: fut.result() for name, fut in futures.items()}
-
-
 def stage_all(frames: dict[str, DataFrame], paths: dict[str, str], workers: int = 4) -> dict[str, DataFrame]:
     """Write independent frames concurrently and return the written tables by name."""
     return concurrently({name: partial(stage, df, paths[name]) for name, df in frames.items()}, workers)
