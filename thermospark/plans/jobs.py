@@ -244,7 +244,8 @@ def weather_load(spark: SparkSession, responses: DataFrame, root: str) -> JobRes
     )
     appended = stage(new, scratch_dir(spark, "weather-new"))
     appended.write.mode("append").parquet(target_path)
-    counts = {"inserted": appended.count(), "duplicates": records.count() - appended.count()}
+    n = concurrently({"inserted": appended.count, "records": records.count})
+    counts = {"inserted": n["inserted"], "duplicates": n["records"] - n["inserted"]}
     out = appended.select(
         "payload_hash", "site_id", "fetched_at", "observed_at", "temperature_c", "relative_humidity_pct",
         "weather_code", "wind_speed_kmh",
@@ -260,10 +261,14 @@ def legacy_sensor_load(spark: SparkSession, messages: DataFrame, batches: DataFr
     against its batch's product limits."""
     root = new_run_folder(root)
     payloads = legacy.legacy_payloads(messages)
-    events = stage(legacy.legacy_sensor_events(payloads), f"{root}/sensor_events")
-    rejects = stage(legacy.legacy_rejects(payloads), f"{root}/incomplete_payloads")
+    written = stage_all(
+        {"sensor_events": legacy.legacy_sensor_events(payloads), "incomplete_payloads": legacy.legacy_rejects(payloads)},
+        {"sensor_events": f"{root}/sensor_events", "incomplete_payloads": f"{root}/incomplete_payloads"},
+    )
+    events = written["sensor_events"]
+    n = concurrently({"events": events.count, "incomplete": written["incomplete_payloads"].count})
     judged = legacy.qualify_by_product(events, batches, products)
-    return JobResult(judged, {"events": events.count(), "incomplete": rejects.count()}, {"root": root})
+    return JobResult(judged, n, {"root": root})
 
 
 # --- audit -----------------------------------------------------------------------------------
