@@ -37,3 +37,20 @@ def test_materialize_models(spark, sf0001):
     assert set(paths) == {"reading_facts", "daily_quality", "excursions", "batch_traceability"}
     assert spark.table("daily_quality").count() == spark.read.parquet(paths["daily_quality"]).count()
     assert spark.table("stg_sensor_events").count() == spark.table("reading_facts").count()
+
+
+def test_partitioned_write_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from thermospark import queries
+
+    rows = queries.qualified(spark, sf001).withColumn("observation_date", F.to_date("event_time")).select(
+        "raw_hash", "event_time", "machine_id", "temperature_c", "observation_date"
+    )
+    path = scratch_dir(spark, "partitioned-round-trip")
+    files.write_partitioned(rows, path, "observation_date")
+    back = spark.read.parquet(path).select(*rows.columns)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    days = {r[0] for r in rows.select("observation_date").distinct().collect()}
+    folders = {r[0] for r in spark.read.parquet(path).select("observation_date").distinct().collect()}
+    assert folders == days
