@@ -42,7 +42,7 @@ class ChunkVocabulary:
     the Python worker lives.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000) -> None:
+    def __init__(self, path: str, limit: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
