@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import row_key
+from .frames import row_key, stored
 from .words import U64, WordHasher, mix, powers, text_blocks, utf8_bytes
 
 MIN_SENTENCES, MIN_WORDS = 2, 20
@@ -98,19 +98,22 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), key.alias("key"), F.col(text).alias("text"))
     schema = "span long, doc_id long, key long, first int, stop int"
     found = rows.where(F.col("text").isNotNull()).mapInArrow(_spans, schema)
-    places = found.groupBy("span").agg(
-        F.min(F.struct("doc_id", "key", "first")).alias("head"), F.max(F.struct("doc_id", "key", "first")).alias("tail")
-    ).where("head != tail").select("span", "head")
+    places = found.groupBy("span").agg(F.min(F.struct("doc_id", "key", "first")).alias("head"), F.count(F.lit(1)).alias("n"))
+    places = stored(places.where("n > 1").select("span", "head"), "repeated-spans")  # so that Spark can split the join of a hot span
     again = found.join(places, "span").where(F.struct("doc_id", "key", "first") != F.col("head"))
     runs = again.groupBy("key").agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([without_sentences(t.as_py(), [(r["first"], r["stop"]) for r in runs.as_py()]) for t, runs in zip(texts, removed, strict=True)], pa.string())
+        out = []
+        for text, spans_ in zip(texts.to_pylist(), removed, strict=True):
+            out.append(None if text is None else without_sentences(text, [(r["first"], r["stop"]) for r in spans_.as_py()]))
+        return pa.array(out, pa.string())
 
     names = documents.columns
     whole = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
+    old = F.col("row")[text]
+    # Only texts with something to remove go through Python.
     joined = documents.select(key.alias("key"), whole).join(runs, "key", "left")
-    changed = joined.where(F.col("runs").isNotNull()).select("row", cut.asNondeterministic()(F.col("row")[text], F.col("runs")).alias("text"))
-    same = joined.where(F.col("runs").isNull()).select("row", F.col("row")[text].alias("text"))
-    return changed.unionByName(same).select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in names))
+    joined = joined.withColumn("cut", cut.asNondeterministic()(F.when(F.col("runs").isNotNull(), old), "runs"))
+    return joined.select(*(F.coalesce("cut", old).alias(c) if c == text else F.col("row")[c].alias(c) for c in names))
