@@ -15,6 +15,7 @@ import sys
 import types
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -42,7 +43,7 @@ class ChunkVocabulary:
     the Python worker lives.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000) -> None:
+    def __init__(self, path: str, limit: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -62,7 +63,7 @@ class ChunkVocabulary:
         return kept.vocabulary
 
     def clear(self) -> None:
-        self.stems: dict[str, list[int]] = {}
+        self.stems: dict[str, bytes] = {}  # ids as 32-bit numbers, which take a fraction of a list's memory
         self.numbers = HashNumbers(self.limit)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # chunk i: ids[ends[i - 1]:ends[i]]
@@ -70,7 +71,7 @@ class ChunkVocabulary:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def stem(self, word: str) -> list[int]:
+    def stem(self, word: str) -> bytes:
         """Ids of a word or a run of punctuation."""
         ids = self.stems.get(word)
         if ids is None:
@@ -79,10 +80,10 @@ class ChunkVocabulary:
                 ids = [token.id for token in self.tokenizer.model.tokenize(seen)]
             else:
                 ids = self.whole(word)
-            self.stems[word] = ids
+            ids = self.stems[word] = array("I", ids).tobytes()
         return ids
 
-    def chunk(self, chunk: str) -> list[int]:
+    def chunk(self, chunk: str) -> bytes:
         """Ids of a chunk; closing punctuation after a letter is looked up apart, as it is tokenized apart."""
         if chunk.isascii():
             chunk = chunk.lower()
@@ -96,9 +97,9 @@ class ChunkVocabulary:
         at = unseen[first]
         data = words.data.tobytes()
         found = [self.chunk(data[a:b].decode()) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         self.numbers.add(hashes, np.arange(len(found), dtype=np.int32) + len(self.ends))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
