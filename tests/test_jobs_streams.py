@@ -11,6 +11,7 @@ from thermospark.plans import jobs
 from thermospark.session import scratch_dir
 from thermospark.sources.tables import read_stream, read_table
 from thermospark.streaming import jobs as streams
+from thermospark.streaming.sinks import read_sink
 
 
 def test_journal_load_twice_inserts_nothing(spark, sf0001):
@@ -98,7 +99,7 @@ def test_bridge_stream_counts_add_up(spark, sf0001):
     envelopes = streams.published_envelopes(spark, root)
     accepted = queries.validate_messages(spark, sf0001).where("accepted").count()
     assert envelopes.count() == accepted
-    counts = {(r.outcome): r.n for r in spark.read.parquet(f"{root}/outcomes").groupBy("outcome").agg(
+    counts = {(r.outcome): r.n for r in read_sink(spark, f"{root}/outcomes").groupBy("outcome").agg(
         F.sum("events").alias("n")).collect()}
     assert counts["received"] == read_table(spark, sf0001, "broker_messages").count()
     assert counts["published"] + counts.get("rejected", 0) == counts["received"]
@@ -124,7 +125,7 @@ def test_streams_over_many_micro_batches_equal_batch(spark, sf0001):
     batch = queries.capture_journal_rows(spark, sf0001)
     assert sorted(r.raw_hash for r in journal.collect()) == sorted(r.raw_hash for r in batch.collect())
     assert journal.groupBy("raw_hash").count().where("count > 1").count() == 0
-    assert spark.read.parquet(f"{capture}/outcomes").select("batch_id").distinct().count() == 4
+    assert read_sink(spark, f"{capture}/outcomes").select("micro_batch").distinct().count() == 4
 
     ingest_root = scratch_dir(spark, "ingest-many")
     streams.ingest_stream(read_stream(spark, tables, "envelope_records", max_files_per_trigger=1),

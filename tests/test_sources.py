@@ -20,7 +20,8 @@ def test_message_readers_batch_and_stream(spark, sf0001):
 def test_payload_jsonl_round_trip(spark, sf0001):
     raw = read_table(spark, sf0001, "raw_events")
     path = scratch_dir(spark, "jsonl")
-    lines = files.export_payload_jsonl(raw, path)
+    files.export_payload_jsonl(raw, path)
+    lines = files.payload_lines(raw)
     assert [r.line_number for r in lines.orderBy("line_number").collect()] == list(range(1, raw.count() + 1))
     back = files.read_payload_jsonl(spark, path)
     assert back.count() == raw.count()

@@ -1,9 +1,11 @@
 """JSON handling on the JVM: lenient decoding, strict parsing and typed field access.
 
 Spark's ``try_parse_json`` ignores text after the first value. Parsing the text
-wrapped as a one-element array rejects trailing text, so a value counts as JSON
-only when the whole text is one JSON value (no NaN, single quotes or leading zeros).
-Duplicate keys are rejected as well.
+wrapped as a one-element array rejects trailing text, unless that text begins by
+closing the array; a text with a closing bracket must therefore parse wrapped in
+an object too. So a value counts as JSON only when the whole text is one JSON
+value (no NaN, single quotes or leading zeros). Of a repeated key the last value
+counts, where the session allows them (``session.configure`` does).
 
 Parse with ``with_strict_json``: it evaluates the parse in a generator, whose
 output the optimizer can neither inline into later projections nor copy into
@@ -27,9 +29,15 @@ def is_valid_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 
 
+def _wrapped(text: Column) -> Column:
+    """The text parsed as an array's content, or NULL where that is no JSON or closes the array itself."""
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(~text.contains("]") | in_object.isNotNull(), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+
 def strict_json(text: Column) -> Column:
     """The text parsed as one JSON value (VARIANT), or NULL when it is not exactly one value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = _wrapped(text)
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
@@ -42,7 +50,7 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 def with_strict_json(df: DataFrame, text: Column, out: str) -> DataFrame:
     """Add ``out``: ``text`` parsed as one strict JSON value (VARIANT), NULL when it is not exactly one value."""
     tmp = f"_{out}_wrapped"
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = _wrapped(text)
     parsed = evaluate_once(df, **{tmp: wrapped})
     single = F.try_variant_get(F.col(tmp), "$[1]", "variant").isNull()
     return parsed.withColumn(out, F.when(single, F.try_variant_get(F.col(tmp), "$[0]", "variant"))).drop(tmp)

@@ -107,8 +107,9 @@ def run_checks(raw: DataFrame, rules: DataFrame, facts: DataFrame, daily: DataFr
             check_accepted_values(facts, "temperature_status", config.ACCEPTED_STATUSES),
             "accepted_values_reading_facts_temperature_status",
         ),
-        _count(check_relationship(facts, "machine_type", rules, "machine_type"),
-               "relationships_reading_facts_machine_type"),
+        check_relationship(facts, "machine_type", rules, "machine_type")
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
+        .select(F.lit("relationships_reading_facts_machine_type").alias("test_name"), "failures"),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -71,6 +71,10 @@ def represented_duration(neighboured: DataFrame, expected_interval_seconds: int
     return neighboured.withColumn("represented_minutes", represented_minutes(interval))
 
 
+EXCURSION_INPUT = (
+    "raw_hash", "event_time", "machine_id", "zone", "room_id", "batch_id", "temperature_c", "temperature_status", "deviation_c",
+    "alarm_code", "expected_interval_seconds",
+)
 EXCURSION_KEY = ("machine_id", "zone", "room_id", "batch_id", "excursion_number")
 
 
@@ -84,7 +88,8 @@ def excursions(
     is_confirmed is three-valued: two or more readings, or a TEMP_EXCURSION alarm,
     confirm; a single reading with no alarm gives NULL, with another alarm false.
     """
-    neighboured = represented_duration(reading_neighbours(qualified), expected_interval_seconds)
+    needed = qualified.select(*EXCURSION_INPUT)  # before the shuffle, which would carry whole payloads otherwise
+    neighboured = represented_duration(reading_neighbours(needed), expected_interval_seconds)
     numbered = number_excursions(neighboured, max_gap_seconds)
     weighted = numbered.withColumn(
         "_degree_minutes", F.col("deviation_c").cast("double") * F.col("represented_minutes")

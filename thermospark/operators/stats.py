@@ -6,10 +6,10 @@ column total m = a + c, the top-left cell k ranges over
 weights satisfy w(k) / w(k - 1) = (r1 - k + 1)(m - k + 1) / (k (r2 - m + k)),
 so log weights are a running sum of log ratios. The two-sided p-value is the
 share of weight on tables no likelier than the observed one (relative
-tolerance 1e-7). Terms more than 40 standard deviations from the mode weigh
-less than 1e-300 of the mode and cannot change a double, so the support is
-limited to that window: each table expands to at most a few hundred rows per
-unit of standard deviation instead of its whole support.
+tolerance 1e-7). Beyond both the mode and the observed cell the weights fall at
+least as fast as those of a Poisson law: 40 standard deviations and 60 cells
+further on, they are below the last bit of the sum. The sum runs that far and
+not over the whole support, which may hold billions of cells.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 TOLERANCE = 1e-7
 WINDOW_SDS = 40
+TAIL_CELLS = 60
 
 
 def fisher_exact(tables: DataFrame, key_cols, a: str, b: str, c: str, d: str, alpha: float = 0.05) -> DataFrame:
@@ -51,10 +52,10 @@ def fisher_exact(tables: DataFrame, key_cols, a: str, b: str, c: str, d: str, al
         F.col("_r1").cast("double") * F.col("_r2") * F.col("_m") * (F.col("_n") - F.col("_m"))
         / (F.col("_n").cast("double") * F.col("_n") * (F.col("_n") - 1)),
     )
-    half = F.ceil(F.lit(WINDOW_SDS) * F.sqrt(F.coalesce(var, F.lit(0.0)))) + 2
+    half = F.ceil(F.lit(WINDOW_SDS) * F.sqrt(F.coalesce(var, F.lit(0.0)))) + TAIL_CELLS
     center = F.round(F.coalesce(mean, F.lit(0.0))).cast("long")
-    lo = F.greatest(kmin, F.least(center - half, F.col("_a")))
-    hi = F.least(kmax, F.greatest(center + half, F.col("_a")))
+    lo = F.greatest(kmin, F.least(center, F.col("_a")) - half)
+    hi = F.least(kmax, F.greatest(center, F.col("_a")) + half)
     t = t.withColumn("_lo", lo).withColumn("_hi", hi)
 
     support = t.select(*keys, "_a", "_r1", "_r2", "_m", "_lo", F.explode(F.sequence("_lo", "_hi")).alias("_k"))

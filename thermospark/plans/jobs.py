@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import checks, excursions as exc, ingest, legacy, marts, qualify, weather
 from thermospark.operators import audit, stats
-from thermospark.session import concurrently, new_run_folder, scratch_dir
+from thermospark.session import concurrently, new_run_folder, path_exists, scratch_dir
 from thermospark.sources import files
 
 
@@ -36,18 +36,6 @@ def stage_all(frames: dict[str, DataFrame], paths: dict[str, str], workers: int
     return concurrently({name: partial(stage, df, paths[name]) for name, df in frames.items()}, workers)
 
 
-def pin(df: DataFrame, fallback_path: str) -> DataFrame:
-    """Fix the input of a job to the files it consists of now; later appends are not seen.
-
-    A file-based table is pinned by its file list (no copy). Anything else is
-    written to ``fallback_path`` and read back.
-    """
-    paths = df.inputFiles()
-    if paths:
-        return df.sparkSession.read.schema(df.schema).parquet(*paths)
-    return stage(df, fallback_path)
-
-
 def write_record(spark: SparkSession, record: dict, path: str) -> None:
     """Save a run record as one JSON document."""
     spark.createDataFrame([(json.dumps(record, default=str, sort_keys=True),)], "value string").coalesce(1).write.mode(
@@ -78,7 +66,7 @@ def daily_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, root: str
     """
     run = new_run_folder(root)
     run_id = run.rsplit("/", 1)[-1]
-    raw_s = pin(raw, f"{run}/input/raw_events")
+    raw_s = stage(raw, f"{run}/input/raw_events")
     rules_s = stage(rules, f"{run}/input/measurement_rules")
     q = qualify.qualify_readings(qualify.stage_events(raw_s), rules_s)
     built = stage_all(
@@ -192,10 +180,8 @@ def journal_load(spark: SparkSession, journal: DataFrame, target_path: str) -> J
 
 
 def _existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], like.schema)
+    """The table at ``path``, or an empty one before the first load; a table that cannot be read is an error."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def envelope_load(spark: SparkSession, records: DataFrame, target_path: str, dead_letter_path: str) -> JobResult:

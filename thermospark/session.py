@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 # Settings that the operators assume: UTC wall clock for every date and hour
 # bucket, adaptive execution to size shuffles and convert small joins at run
-# time, and skew-join splitting for hot machines.
+# time, skew-join splitting for hot machines, and JSON objects that repeat a key.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

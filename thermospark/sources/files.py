@@ -5,11 +5,11 @@ Every writer takes its destination as an argument; nothing here picks a path.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thermospark.session import path_exists, scratch_dir
+
 # The fixed schema of exported payload lines read by the distributed daily job.
 PAYLOAD_JSONL_SCHEMA = (
     "timestamp string, site_id string, machine_id string, machine_type string, zone string, room_id string, "
@@ -25,20 +25,23 @@ RULES_CSV_SCHEMA = (
 def numbered_in_order(df: DataFrame, order: list, out: str = "line_number") -> DataFrame:
     """Add a 1-based position in a global order without a single-task window.
 
-    The frame is range-partitioned and sorted; each row gets its index within
-    its partition, and partitions are offset by the sizes of the partitions
-    before them (one small row per partition).
+    The frame is range-partitioned, sorted and stored once with each row's
+    partition and index there. Positions are computed from the stored rows, so
+    they hold however often and in how many tasks the result is read; partitions
+    are offset by the sizes of the partitions before them (one small row each).
     """
-    ordered = df.orderBy(*order)
-    local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    local = local.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    path = scratch_dir(df.sparkSession, "ordered-rows")
+    placed = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    rows = df.sparkSession.read.schema(placed.schema).parquet(path)
+    sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
-        local.join(F.broadcast(offsets), "_pid", "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_idx", "_offset")
+        rows.join(F.broadcast(offsets), "_pid", "inner")
+        .withColumn(out, (F.col("_offset") + index + 1).cast("bigint"))
+        .drop("_pid", "_mid", "_offset")
     )
 
 
@@ -50,11 +53,10 @@ def payload_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def export_payload_jsonl(raw: DataFrame, path: str) -> DataFrame:
-    """Write raw payloads as JSON Lines files in event order to a new ``path``; returns the numbered lines."""
-    lines = payload_lines(raw)
-    lines.orderBy("line_number").select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
-    return lines
+def export_payload_jsonl(raw: DataFrame, path: str) -> None:
+    """Write raw payloads as JSON Lines files in event order to a new ``path``: one sort, one line per event."""
+    ordered = raw.orderBy("event_time", "raw_hash")
+    ordered.select(F.coalesce("payload_json", F.lit("")).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_payload_jsonl(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +101,6 @@ def write_weather_records(records: DataFrame, path: str) -> None:
 
 def read_weather_records(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """Read one JSON document per line from the archive; fails when no file matches."""
-    if not path.startswith(("s3", "hdfs", "abfs", "gs")) and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     return spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
