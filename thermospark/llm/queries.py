@@ -28,6 +28,8 @@ URL_RULES = [
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table; Python workers get its rows in small batches, as single texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(table_path(root, name))
 
 
