@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from thermospark import queries
-from thermospark.operators import audit, checks, dashboards, excursions, ingest, kpis, live, marts, monitoring, qualify
+from thermospark.operators import audit, checks, dashboards, excursions, ingest, kpis, live, marts, monitoring, qualify, scorecards
 
 REFERENCE_SQL = {
     "stage_events": qualify.STAGE_EVENTS_SQL,
@@ -52,6 +52,8 @@ REFERENCE_SQL = {
     "quality_gate": checks.QUALITY_GATE_SQL,
     "filter_topics": ingest.FILTER_TOPICS_SQL,
     "assign_source_ids": ingest.ASSIGN_SOURCE_IDS_SQL,
+    "batch_temperature_record": scorecards.BATCH_TEMPERATURE_RECORD_SQL,
+    "zone_scorecard": scorecards.ZONE_SCORECARD_SQL,
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
 from thermospark import config
-from thermospark.operators import audit, checks, dashboards, ingest, kpis, legacy, live, marts, monitoring, qualify, stats, weather
+from thermospark.operators import audit, checks, dashboards, ingest, kpis, legacy, live, marts, monitoring, qualify, scorecards, stats, weather
 from thermospark.plans import jobs
 from thermospark.session import scratch_dir
 from thermospark.sources import files
@@ -421,6 +421,18 @@ def exposed_batch_rate(spark: SparkSession, root: str) -> DataFrame:
     return kpis.exposed_batch_rate(q, exc.excursions(q), _t(spark, root, "batches"), _t(spark, root, "products"))
 
 
+def batch_temperature_record(spark: SparkSession, root: str) -> DataFrame:
+    """The record of every listed lot; lots that only readings name are reported in a table of their own."""
+    q, batches = qualified(spark, root), _t(spark, root, "batches")
+    scorecards.unlisted_lots(q, batches).write.parquet(scratch_dir(spark, "unlisted-lots"))
+    return scorecards.batch_temperature_record(q, batches, _t(spark, root, "products"))
+
+
+def zone_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    q = qualified(spark, root)
+    return scorecards.zone_scorecard(q, exc.excursions(q))
+
+
 def excursion_drivers(spark: SparkSession, root: str) -> DataFrame:
     return kpis.excursion_drivers(excursions(spark, root))
 
