@@ -93,7 +93,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = number > 0
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some * BANDS)]), pa.int32()), pa.array(found[some].ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(row, len(block)), pa.array(content), lists], ["key", "content", "bands"]
+                [batch.column("key").slice(row, len(block)), batch.column("doc_id").slice(row, len(block)), pa.array(content), lists],
+                ["key", "doc_id", "content", "bands"],
             )
 
 
@@ -138,13 +139,16 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     rows = rows.withColumn("key", document_key(F.col("doc_id"), F.col("text")))
-    sketched = rows.select("key", "text").mapInArrow(_sketch, "key long, content long, bands array<long>")
+    sketched = rows.select("key", "doc_id", "text").mapInArrow(_sketch, "key long, doc_id long, content long, bands array<long>")
     # A text is known by its content; wordless ones by their row.
     content = F.when(F.size("bands") > 0, F.col("content")).otherwise(F.col("key")).alias("content")
-    sketches = stored(sketched.select("key", content, "bands"), "sketches")
+    sketches = stored(sketched.select("key", "doc_id", content, "bands"), "sketches")
     first = stored(sketches.groupBy("content").agg(F.min_by("bands", "key").alias("bands"), F.min("key").alias("key")), "texts")
+    # Each bucket's texts are compared with two of them. The second is picked in one of three orders, so that texts
+    # which resemble each other but not the pair in one bucket meet through another.
+    other = F.max_by("content", F.xxhash64("content", F.pmod("band", F.lit(3)))).alias("high")
     buckets = first.select("content", F.explode("bands").alias("band")).groupBy("band").agg(
-        F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("n")
+        F.min("content").alias("low"), other, F.count(F.lit(1)).alias("n")
     ).where(F.col("n") > 1)
     members = first.select("content", F.explode("bands").alias("band")).join(buckets.select("band", "low", "high"), "band")
     ends = F.explode(F.array("low", "high")).alias("b")
@@ -162,11 +166,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     sizes = F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y"))
     links = compared.where(sizes).select("a", "b", _similarity.asNondeterministic()("x", "y").alias("s")).where(F.col("s") >= similarity)
     groups = connected(links.select("a", "b"))
-    members = sketches.join(groups.select(F.col("node").alias("content"), "root"), "content", "left").select(
-        "key", F.coalesce("root", "content").alias("root")
-    )
-    members = members.join(rows.select("key", "doc_id"), "key").distinct()
-    named = stored(members, "members")
+    known = sketches.select("key", "doc_id", "content").distinct()
+    members = known.join(groups.select(F.col("node").alias("content"), "root"), "content", "left")
+    named = stored(members.select("key", "doc_id", F.coalesce("root", "content").alias("root")), "members")
     heads = named.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("x"), "doc_id", "key")).alias("head"))
     return named.join(heads, "root").select(
         "key", "doc_id", F.col("head.doc_id").alias("group_id"), (F.col("head.key") == F.col("key")).alias("keep")
