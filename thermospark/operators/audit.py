@@ -172,13 +172,19 @@ def temperature_distribution(flat: DataFrame) -> DataFrame:
     return agg
 
 
-def room_contingency(qualified: DataFrame) -> DataFrame:
-    """Compliant and out-of-range counts per room over eligible readings, with the out-of-range share."""
+def room_contingency(qualified: DataFrame, rooms: DataFrame | None = None) -> DataFrame:
+    """Compliant and out-of-range counts per room over eligible readings, with the out-of-range share.
+
+    With ``rooms`` (a column ``room_id``) the result has exactly those rooms; one without readings counts 0 and
+    has no share. Without it, every room that has eligible readings is listed.
+    """
     eligible = qualified.where((F.col("temperature_status") != STATUS_NA) & F.col("room_id").isNotNull())
     agg = eligible.groupBy("room_id").agg(
         F.count_if(F.col("temperature_status") == STATUS_OK).alias("compliant"),
         F.count_if(F.col("temperature_status").isin(STATUS_COLD, STATUS_HOT)).alias("out_of_range"),
     )
+    if rooms is not None:
+        agg = rooms.select("room_id").distinct().join(agg, "room_id", "left").fillna(0, ["compliant", "out_of_range"])
     return agg.withColumn(
         "out_of_range_pct", pct(F.col("out_of_range"), F.col("compliant") + F.col("out_of_range"))
     )

@@ -131,7 +131,8 @@ def distributed_daily_metrics(spark: SparkSession, raw: DataFrame, root: str) ->
     samples = [r.asDict() for r in written.orderBy("observation_date", "room_id").limit(5).collect()]
     write_record(spark, {**row, "samples": samples, "finished_at": _now()}, f"{root}/run_record")
     ordered = written.select(*marts.SITE_DAILY_KEY, *[c for c in written.columns if c not in marts.SITE_DAILY_KEY])
-    return JobResult(ordered.orderBy("observation_date", "room_id"), row, {"export": export_path, "output": out_path})
+    paths = {"export": export_path, "output": out_path, "record": f"{root}/run_record"}
+    return JobResult(ordered.orderBy("observation_date", "room_id"), row, paths)
 
 
 def run_evidence(payloads: DataFrame, judged: DataFrame, site_daily: DataFrame) -> DataFrame:
@@ -149,6 +150,20 @@ def run_evidence(payloads: DataFrame, judged: DataFrame, site_daily: DataFrame)
 # --- loads into the raw table ----------------------------------------------------------------
 
 
+def append_if_absent(spark: SparkSession, candidates: DataFrame, target: DataFrame, root: str) -> JobResult:
+    """Write the candidates whose hash ``target`` lacks, one per hash and stamped with their load time, to ``<root>/rows``.
+
+    The first arrival wins. Counts of inserted and duplicate rows are returned and saved in ``<root>/record``.
+    """
+    given = stage(candidates, scratch_dir(spark, "append-candidates"))
+    new = ingest.new_rows(given, target).withColumn("loaded_at", F.current_timestamp())
+    appended = stage(new, f"{root}/rows")
+    n = concurrently({"inserted": appended.count, "given": given.count})
+    counts = {"inserted": n["inserted"], "duplicates": n["given"] - n["inserted"]}
+    write_record(spark, {**counts, "finished_at": _now()}, f"{root}/record")
+    return JobResult(appended, counts, {"rows": f"{root}/rows", "record": f"{root}/record"})
+
+
 def journal_load(spark: SparkSession, journal: DataFrame, target_path: str) -> JobResult:
     """Normalize journal rows, check them against the raw schema and append new hashes to the raw table.
 
@@ -218,10 +233,16 @@ def envelope_load(spark: SparkSession, records: DataFrame, target_path: str, dea
 
 
 def weather_load(spark: SparkSession, responses: DataFrame, root: str) -> JobResult:
-    """Hash and archive weather records, then load one flat snapshot per new payload hash."""
+    """Hash weather records, archive those not archived yet, then load one flat snapshot per new payload hash."""
     records = stage(weather.weather_records(responses).drop("_payload"), scratch_dir(spark, "weather-records"))
     records = records.withColumn("_payload", F.try_parse_json(F.col("payload_text")))
-    files.write_weather_records(records, f"{root}/archive")  # appends: earlier archives stay
+    unseen, archive = records, f"{root}/archive"
+    if path_exists(spark, archive):
+        old = files.read_weather_records(spark, archive).select("site_id", "fetched_at", "payload_hash")
+        same = [records[name].eqNullSafe(old[name]) for name in old.columns]
+        unseen = records.join(old, same, "left_anti")
+    if not unseen.isEmpty():
+        files.write_weather_records(unseen, archive)
     snapshots = weather.first_snapshot_per_hash(weather.weather_snapshots(records))
     target_path = f"{root}/snapshots"
     target = _existing(spark, target_path, snapshots)

@@ -175,8 +175,9 @@ def enforce_raw_schema(spark: SparkSession, root: str) -> DataFrame:
 def append_if_absent(spark: SparkSession, root: str) -> DataFrame:
     normalized = ingest.normalize_envelopes(validated_envelopes(spark, root), payload_text=False)
     passing = ingest.enforce_raw_schema(normalized).where(F.col("ok"))
-    candidates = passing.select("raw_hash", "source_event_id", "received_at")
-    return ingest.new_rows(candidates, _t(spark, root, "raw_events"))
+    target = _t(spark, root, "raw_events")
+    done = jobs.append_if_absent(spark, ingest.raw_rows(passing), target, scratch_dir(spark, "appended"))
+    return done.output.select("raw_hash", "source_event_id", "received_at")
 
 
 # --- live views ------------------------------------------------------------------------------
@@ -541,9 +542,9 @@ def distributed_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_evidence(spark: SparkSession, root: str) -> DataFrame:
-    payloads = read_payload_jsonl(spark, root)
-    judged = qualify.qualify_fixed_range(payloads)
-    return jobs.run_evidence(payloads, judged, marts.site_daily_quality(judged))
+    """The record that a run of the daily metrics leaves behind; the job saves it with five sample rows."""
+    done = jobs.distributed_daily_metrics(spark, _t(spark, root, "raw_events"), scratch_dir(spark, "daily-metrics"))
+    return spark.createDataFrame([done.counts], "input_rows bigint, eligible_rows bigint, output_rows bigint, status string")
 
 
 def write_partitioned(spark: SparkSession, root: str) -> DataFrame:

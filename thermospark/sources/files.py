@@ -81,10 +81,17 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RULES_CSV_SCHEMA).option("header", True).csv(path)
 
 
+WEATHER_RECORD_SCHEMA = (
+    "source string, source_url string, site_id string, requested_location struct<latitude: double, longitude: double>, "
+    "fetched_at timestamp, payload_hash string, payload variant"
+)
+
+
 def write_weather_records(records: DataFrame, path: str) -> None:
-    """Archive raw weather records as JSON, partitioned by site; the fetch time is a column of each record."""
+    """Archive raw weather records as JSON lines in one folder per site and fetch date."""
     archive = records.select(
         "site_id",
+        F.to_date("fetched_at").alias("fetched_on"),
         F.to_json(
             F.struct(
                 "source", "source_url", "site_id",
@@ -96,11 +103,14 @@ def write_weather_records(records: DataFrame, path: str) -> None:
             )
         ).alias("value"),
     )
-    archive.write.mode("append").partitionBy("site_id").text(path)
+    archive.hint("rebalance", "site_id", "fetched_on").write.mode("append").partitionBy("site_id", "fetched_on").text(path)
 
 
 def read_weather_records(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Read one JSON document per line from the archive; fails when no file matches."""
+    """Read archived weather records, one JSON document per line; fails when no file matches."""
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    return spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
+    lines = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"{path}: no file matches {pattern}")
+    return lines.select(F.from_json("value", WEATHER_RECORD_SCHEMA).alias("r")).select("r.*")
