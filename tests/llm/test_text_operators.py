@@ -69,6 +69,18 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sum(r.keep for r in rows) == len(set(root))
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    original, rng = words(1, 200).split(), random.Random(5)
+    texts = [" ".join(original)]
+    for i in range(1000):  # similar to the original (0.81), not to each other
+        copy = list(original)
+        for j, at in enumerate(rng.sample(range(5, 195, 10), 4)):
+            copy[at] = f"new{i}x{j}"
+        texts.append(" ".join(copy))
+    rows = near_dups.near_duplicates(table(spark, texts)).collect()
+    assert len(rows) == 1001 and {r.group_id for r in rows} == {0} and sum(r.keep for r in rows) == 1
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 

@@ -127,6 +127,46 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose texts are similar enough."""
+    compared = pairs.join(texts.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a").join(
+        texts.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b"
+    )
+    sizes = F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y"))
+    scored = compared.where(sizes).select("a", "b", _similarity.asNondeterministic()("x", "y").alias("s"))
+    return scored.where(F.col("s") >= similarity).select("a", "b")
+
+
+def _linked(places: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Groups of linked texts, as ``node`` and ``root``, from the texts (``content``) of each bucket (``band``).
+
+    In every round some texts of each bucket are compared with all others there
+    that are not in their group yet, and then leave the bucket. A bucket is done
+    when one group holds all that are left, so each pair in it was compared or
+    is linked through others. Texts with the largest ``reach`` go first: an
+    original meets more texts than its edited copies do, and joins them at once.
+    """
+    spark = places.sparkSession
+    groups = spark.createDataFrame([], "node long, root long")
+    seen = spark.createDataFrame([], "a long, b long")
+    left, slots = stored(places.withColumn("root", F.col("content")), "left"), 2
+    while not left.isEmpty():
+        # One text of each slot, so that no task has to rank a whole bucket.
+        slot = F.pmod(F.xxhash64("content", F.lit(slots)), F.lit(slots)).alias("slot")
+        best = F.max_by(F.struct("content", "root"), F.struct("reach", "content")).alias("best")
+        picked = stored(left.groupBy("band", slot).agg(best).select("band", F.col("best.content").alias("pick"), F.col("best.root").alias("other")), "picked")
+        pairs = left.join(picked, "band").where("root != other").select(F.least("content", "pick").alias("a"), F.greatest("content", "pick").alias("b"))
+        pairs = stored(pairs.distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
+        seen = seen.unionByName(pairs)
+        groups = connected(groups.toDF("a", "b").unionByName(_similar(pairs, texts, similarity)))
+        rest = left.join(picked.select("band", F.col("pick").alias("content")), ["band", "content"], "left_anti").drop("root")
+        rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+        rest = stored(rest, "rest")
+        apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        left, slots = stored(rest.join(apart, "band", "left_semi"), "left"), slots * 8
+    return groups
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = 0.8) -> DataFrame:
     """The group of every document: columns ``key``, ``doc_id``, ``group_id`` and ``keep``.
 
@@ -144,28 +184,14 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     content = F.when(F.size("bands") > 0, F.col("content")).otherwise(F.col("key")).alias("content")
     sketches = stored(sketched.select("key", "doc_id", content, "bands"), "sketches")
     first = stored(sketches.groupBy("content").agg(F.min_by("bands", "key").alias("bands"), F.min("key").alias("key")), "texts")
-    # Each bucket's texts are compared with two of them. The second is picked in one of three orders, so that texts
-    # which resemble each other but not the pair in one bucket meet through another.
-    other = F.max_by("content", F.xxhash64("content", F.pmod("band", F.lit(3)))).alias("high")
-    buckets = first.select("content", F.explode("bands").alias("band")).groupBy("band").agg(
-        F.min("content").alias("low"), other, F.count(F.lit(1)).alias("n")
-    ).where(F.col("n") > 1)
-    members = first.select("content", F.explode("bands").alias("band")).join(buckets.select("band", "low", "high"), "band")
-    ends = F.explode(F.array("low", "high")).alias("b")
-    pairs = members.select(F.col("content").alias("a"), ends).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
-    pairs = stored(pairs, "pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    held = first.join(asked, "content", "left_semi").select("key", "content")
+    places = first.select("content", F.explode("bands").alias("band"))
+    shared = places.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = stored(places.join(shared, "band"), "places")
+    reach = stored(places.groupBy("content").agg(F.sum("n").alias("reach")), "reach")
+    held = first.join(reach, "content", "left_semi").select("key", "content")
     texts = rows.join(held, "key").groupBy("content").agg(F.min("text").alias("text"))
     texts = stored(texts.select("content", _shingle_hashes("text").alias("shingles")), "shingles")
-    compared = pairs.join(texts.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a").join(
-        texts.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    sizes = F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y"))
-    links = compared.where(sizes).select("a", "b", _similarity.asNondeterministic()("x", "y").alias("s")).where(F.col("s") >= similarity)
-    groups = connected(links.select("a", "b"))
+    groups = _linked(places.join(reach, "content").select("content", "band", "reach"), texts, similarity)
     known = sketches.select("key", "doc_id", "content").distinct()
     members = known.join(groups.select(F.col("node").alias("content"), "root"), "content", "left")
     named = stored(members.select("key", "doc_id", F.coalesce("root", "content").alias("root")), "members")
