@@ -115,6 +115,14 @@ def test_contaminated_documents_are_those_with_an_item(spark):
         assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(2 * i, i, 1.0) for i in range(12)]
 
 
+def test_shortened_items_are_found(spark):
+    item = words(1, 30).split()
+    texts = [" ".join(item[:n]) for n in (29, 25, 24, 4)] + [" ".join(item[2:]), words(2, 29)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = contamination.contaminated(table(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.similarity, r.first_word, r.words) for r in found] == [(0, 25 / 26, 0, 29), (1, 21 / 26, 0, 25), (4, 24 / 26, 0, 28)]
+
+
 def test_repeated_passages_stay_once(spark):
     passage, line = words(7, 63), "One short line."
     texts = [f"{words(s, 40)}\n{line}\n{passage}\n{words(s + 50, 40)}" for s in range(5)]

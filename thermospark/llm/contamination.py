@@ -1,6 +1,7 @@
 """Documents that contain benchmark items.
 
-Windows as long as an item slide over each document. A window and an item are
+Windows as long as an item slide over each document; a document shorter than the
+item is one window. A window and an item are
 compared by SimHash: fingerprints within ``RADIUS`` bits share a block that
 differs in one bit at most, so an index over blocks finds every such pair. Exact
 weighted similarity of their five-word shingles then decides. Windows that hold
@@ -93,19 +94,20 @@ class Items:
             for size in self.sizes[at].tolist():
                 wanted.setdefault(size, []).append(place)
         for size, places in wanted.items():
-            if size > len(hashes):
+            span = min(size, len(hashes))
+            if span / size < similarity:  # too short to be similar
                 continue
             # A similar window holds most of an item's shingles, repeats included.
             held = np.zeros(len(hashes) + 1, np.int64)
             held[np.array(places) + 1] = 1
             held = np.cumsum(held)
-            starts = np.flatnonzero(held[size:] - held[:-size] > 0)
+            starts = np.flatnonzero(held[span:] - held[:-span] > 0)
             for region in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
                 for part in np.array_split(region, -(-len(region) // 4096)):
                     begin = int(part[0])
-                    prints = window_fingerprints(hashes[begin : int(part[-1]) + size], size)
+                    prints = window_fingerprints(hashes[begin : int(part[-1]) + span], span)
                     for w, item in zip(*(x.tolist() for x in self.near(size, prints)), strict=True):
-                        score = weighted_jaccard(np.sort(hashes[begin + w : begin + w + size]), self.bags[item])
+                        score = weighted_jaccard(np.sort(hashes[begin + w : begin + w + span]), self.bags[item])
                         if score >= similarity and score > best.get(item, (0.0,))[0]:
                             best[item] = (score, begin + w)
         return best
@@ -127,7 +129,7 @@ def contaminated(
     """Every document with a benchmark item in it: doc_id, item_id, similarity, first_word and words.
 
     One row per document and item, for the item's best window (the first of
-    equals). Case and punctuation do not count. An item of fewer than five words
+    equals); ``words`` is that window's length. Case and punctuation do not count. An item of fewer than five words
     is found only in a document that consists of it. Null and empty texts match
     nothing. Benchmarks beyond ``items_per_pass`` items are searched for in
     several passes over the documents, so no task holds more than that.
@@ -148,14 +150,16 @@ def contaminated(
             for batch in batches:
                 out = []
                 for row, block in text_blocks(batch.column("text")):
-                    runs, first = shingles(hasher(block))
+                    words = hasher(block)
+                    runs, first = shingles(words)
+                    length = np.diff(words.first)
                     maybe = np.flatnonzero(items.filter[(runs >> U64(64 - _FILTER_BITS)).astype(np.int64)])
                     hits = maybe[np.isin(runs[maybe], items.shingles)]
                     of = np.searchsorted(first, hits, side="right") - 1
                     for t in np.unique(of).tolist():
                         own = slice(first[t], first[t + 1])
                         for item, (score, at) in items.search(runs[own], hits[of == t] - first[t], similarity).items():
-                            out.append((batch.column("doc_id")[row + t].as_py(), items.ids[item].item(), score, at, items.words[item].item()))
+                            out.append((batch.column("doc_id")[row + t].as_py(), items.ids[item].item(), score, at, min(items.words[item], length[t]).item()))
                 columns = list(zip(*out, strict=True)) if out else [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays(
