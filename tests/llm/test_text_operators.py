@@ -162,6 +162,29 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         ("MIT", "own"), ("CC-BY-NC-4.0", "inherited"), ("CC-BY-NC-4.0", "own"), ("Apache-2.0", "own"), (None, None), ("MIT", "inherited")]
 
 
+def test_wrapped_headers_and_titles_name_their_licence(spark):
+    gnu = """{0} Copyright 2020 A. Body
+{0}
+{0} This program is free software: you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation, either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} This program is distributed in the hope that it will be useful.
+x = 1
+"""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+int x;"""
+    title = "          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.\n"
+    cases = [("a.py", gnu.format("#", 3), "GPL-3.0"), ("b.c", gnu.format("//", 2), "GPL-2.0"), ("c.c", mozilla, "MPL-2.0"), ("d/COPYING", title, "GPL-2.0"),
+             ("d/e.txt", "x", "GPL-2.0"), ("f.py", "# SPDX-License-Identifier: MIT\nx", "MIT"), ("g.c", "/* SPDX-License-Identifier: (ISC OR Apache-2.0) */", "Apache-2.0"),
+             ("h.c", "// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("i.c", "// SPDX-License-Identifier: BSD-2-Clause", None)]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(cases)], "doc_id long, path string, text string")
+    assert [r.license for r in licenses.file_licenses(files).orderBy("doc_id").collect()] == [name for _, _, name in cases]
+
+
 def test_vector_search_recall_ties_and_unusable_vectors(spark, data_dir):
     rows = queries.read(spark, os.path.join(data_dir, "sf0.1"), "embeddings")
     extra = spark.createDataFrame([(10**6 + i, v) for i, v in enumerate([None, [0.0] * 64, [None] * 64, [float("nan")] * 64, *[[1.0] * 64] * 9])],
