@@ -132,6 +132,14 @@ def test_repeated_passages_stay_once(spark):
         assert words(i, 36) in left[i] and passage[60:] not in left[i] and words(i + 50, 40) in left[i]
 
 
+def test_long_sentences_stay_once(spark):
+    long = words(7, 90).replace(".", "")
+    texts = [f"{words(1, 9)} {long}. {words(2, 9)}", f"{words(3, 9)} {long}! {words(4, 9)}", long.upper(), f"{words(5, 12)[:50]} {long} {words(6, 8)}", "same " * 200]
+    left = [r.text for r in repeated_text.remove_repeats(table(spark, texts)).orderBy("doc_id").collect()]
+    assert left[0] == texts[0] and left[1] == f"{words(3, 9)} {words(4, 9)}" and left[2] == ""
+    assert len(set(left[3].split()) & set(long.split())) < 30 and words(6, 8) in left[3] and left[4].split()[:20] == ["same"] * 20
+
+
 def test_page_text_leaves_furniture_out():
     page = """<body class=x><div class="menu"><a href=/>Home</a></div><div id="wrap" class="has-sidebar"><div class="post"><h1>A &amp; B</h1>
     <p>First   line<br>goes on with <b>bold</b> words here.<p>Second&nbsp;one is as long as this.</div>

@@ -97,8 +97,9 @@ class WordHasher:
         self.up = powers(_BASE, n)
         self.down = powers(pow(_BASE, -1, 2**64), n)
 
-    def __call__(self, texts: pa.Array) -> Words:
-        data, offsets = utf8_bytes(texts if self.chunks else pc.utf8_lower(texts))
+    def __call__(self, texts: pa.Array, fold: bool = True) -> Words:
+        """The words of ``texts``; without ``fold`` the bytes stay as given, and case counts in the hashes."""
+        data, offsets = utf8_bytes(pc.utf8_lower(texts) if fold and not self.chunks else texts)
         n = len(data)
         if n > len(self.up):
             self._grow(n)
