@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from thermospark.sources.tables import table_path
 
+from .centroids import cluster_vectors
 from .contamination import contaminated
 from .frames import held_out
 from .html_text import main_text
 from .languages import language, learn_profiles
+from .line_rules import clean_lines
 from .near_dups import near_duplicates
 from .packing import pack
 from .quality import learn_quality, quality_score
@@ -97,3 +99,15 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     profiles = learn_profiles(documents.where(~held_out(F.col("doc_id"))))
     found = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector with 64 usable components."""
+    return cluster_vectors(read(spark, root, "embeddings"))
+
+
+def judge_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdicts of line-by-line cleaning for every document."""
+    judged = clean_lines(read(spark, root, "documents").select("doc_id", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
+    return judged.select("doc_id", *(f"cleaning.{name}" for name in counts))
