@@ -99,8 +99,13 @@ def test_failing_lines_go_and_texts_made_of_them_are_rejected(spark):
              (("old", "winter"), ("young", "spring"), ("tall", "summer"), ("shy", "autumn"))]
     menu, notice, title = "Home | News | Sport | Weather", "© 2020 Us. All rights reserved.", "Harbour letters"
     symbols = "### $$$ abc *** &&&"
-    pages = ["\n".join([menu, title, *prose, "", notice, symbols]), "\n".join([*prose, *[menu + " | " + str(i) for i in range(40)]]), None]
+    pages = ["\n".join([menu, title, *prose, "", notice, symbols]), "\n".join([*prose, *[f"Shop{i} | Blog{i} | Jobs{i}" for i in range(40)]]), None]
     got = [r.cleaning for r in line_rules.clean_lines(spark.createDataFrame(list(enumerate(pages)), "id long, text string")).orderBy("id").collect()]
     assert got[0].text == "\n".join(prose) and got[0].kept and got[0].faults.asDict() == {"symbols": 1, "navigation": 1, "boilerplate": 1, "punctuation": 1}
     assert got[1].text == "\n".join(prose) and not got[1].kept and not got[1].base_failed and got[1].lost > 0.3
     assert got[2].text == "" and got[2].lost == 0 and got[2].base_failed
+
+
+def test_cleaning_keeps_other_columns_and_empty_tables(spark):
+    table = spark.createDataFrame([(1, None, "c")], "id long, text string, cleaning string")
+    assert line_rules.clean_lines(table).columns == table.columns and line_rules.clean_lines(table.limit(0)).count() == 0

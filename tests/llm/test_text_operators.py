@@ -226,3 +226,17 @@ def test_held_out_quality_and_language(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_runs_over_whole_tables(spark, data_dir, folder):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, folder)).count() > 0
+
+
+def test_copies_that_are_not_similar_enough_are_hardly_compared(spark, monkeypatch):
+    original, rng = words(1, 200).split(), random.Random(6)
+    texts = []
+    for i in range(400):  # 0.56 alike on average, and the original is missing
+        copy = list(original)
+        for j, at in enumerate(rng.sample(range(5, 195, 10), 6)):
+            copy[at] = f"new{i}x{j}"
+        texts.append(" ".join(copy))
+    compared, similar = [], near_dups._similar
+    monkeypatch.setattr(near_dups, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    rows = near_dups.near_duplicates(table(spark, texts)).collect()
+    assert all(r.group_id == r.doc_id for r in rows) and sum(compared) < len(texts) ** 2 / 20

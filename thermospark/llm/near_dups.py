@@ -137,33 +137,61 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return scored.where(F.col("s") >= similarity).select("a", "b")
 
 
+def _open_buckets(places: DataFrame) -> DataFrame:
+    """The rows of buckets that still hold texts of more than one group."""
+    apart = places.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(places.join(apart, "band", "left_semi"), "left")
+
+
+def _hopeful(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``left`` without the texts that cannot be similar enough to any other text of their bucket.
+
+    Shingles that no other remaining text has are never common to two texts. Of
+    texts with n shingles, c of them shared with any other text, two have at most
+    min(c, c') in common, and need ``share * (n + n')``.
+    """
+    share = similarity / (1 + similarity) - 1e-9
+    words = texts.join(left.select("content").distinct(), "content", "left_semi").select("content", F.explode("shingles").alias("shingle"))
+    owners = words.groupBy("shingle").agg(F.min("content").alias("content"), F.max("content").alias("last"), F.count(F.lit(1)).alias("times"))
+    own = owners.where("content = last").groupBy("content").agg(F.sum("times").alias("own"))
+    rest = stored(left.join(own, "content", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "rest")
+    best = rest.groupBy("band").agg(F.min("n").alias("least"), F.max(F.col("shared") - share * F.col("n")).alias("spare"))
+    fits = (F.col("shared") >= share * (F.col("n") + F.col("least"))) & (F.col("spare") >= share * F.col("n"))
+    return rest.join(best, "band").where(fits).drop("least", "spare")
+
+
 def _linked(places: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Groups of linked texts, as ``node`` and ``root``, from the texts (``content``) of each bucket (``band``).
 
     In every round some texts of each bucket are compared with all others there
-    that are not in their group yet, and then leave the bucket. A bucket is done
-    when one group holds all that are left, so each pair in it was compared or
-    is linked through others. Texts with the largest ``reach`` go first: an
-    original meets more texts than its edited copies do, and joins them at once.
+    that are not in their group yet, and then leave the bucket. So do texts too
+    different from all that are left. A bucket is done when one group holds the
+    rest, so each pair in it was compared, is linked through others, or cannot
+    be similar. Texts with the largest ``reach`` go first: an original meets
+    more texts than its edited copies do, and joins them at once.
     """
     spark = places.sparkSession
+    share = similarity / (1 + similarity) - 1e-9
     groups = spark.createDataFrame([], "node long, root long")
     seen = spark.createDataFrame([], "a long, b long")
-    left, slots = stored(places.withColumn("root", F.col("content")), "left"), 2
+    sizes = texts.select("content", F.size("shingles").alias("n"), F.size("shingles").alias("shared"))
+    left, slots = stored(places.join(sizes, "content").withColumn("root", F.col("content")), "left"), 2
     while not left.isEmpty():
         # One text of each slot, so that no task has to rank a whole bucket.
         slot = F.pmod(F.xxhash64("content", F.lit(slots)), F.lit(slots)).alias("slot")
-        best = F.max_by(F.struct("content", "root"), F.struct("reach", "content")).alias("best")
-        picked = stored(left.groupBy("band", slot).agg(best).select("band", F.col("best.content").alias("pick"), F.col("best.root").alias("other")), "picked")
-        pairs = left.join(picked, "band").where("root != other").select(F.least("content", "pick").alias("a"), F.greatest("content", "pick").alias("b"))
-        pairs = stored(pairs.distinct().join(seen, ["a", "b"], "left_anti"), "pairs")
+        best = F.max_by(F.struct("content", "root", "n", "shared"), F.struct("reach", "content")).alias("best")
+        picked = stored(left.groupBy("band", slot).agg(best).select("band", "best.*").toDF("band", "pick", "other", "m", "known"), "picked")
+        close = F.least("shared", "known") >= share * (F.col("n") + F.col("m"))
+        met = left.join(picked, "band").where((F.col("root") != F.col("other")) & close)
+        pairs = met.select(F.least("content", "pick").alias("a"), F.greatest("content", "pick").alias("b")).distinct()
+        pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
         seen = seen.unionByName(pairs)
         groups = connected(groups.toDF("a", "b").unionByName(_similar(pairs, texts, similarity)))
         rest = left.join(picked.select("band", F.col("pick").alias("content")), ["band", "content"], "left_anti").drop("root")
         rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
-        rest = stored(rest, "rest")
-        apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        left, slots = stored(rest.join(apart, "band", "left_semi"), "left"), slots * 8
+        left, slots = _open_buckets(stored(rest, "rest")), slots * 8
+        if not left.isEmpty():
+            left = _open_buckets(_hopeful(left, texts, similarity))
     return groups
 
 
