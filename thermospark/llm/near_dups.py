@@ -179,10 +179,13 @@ def _linked(places: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     while not left.isEmpty():
         # One text of each slot, so that no task has to rank a whole bucket.
         slot = F.pmod(F.xxhash64("content", F.lit(slots)), F.lit(slots)).alias("slot")
-        best = F.max_by(F.struct("content", "root", "n", "shared"), F.struct("reach", "content")).alias("best")
-        picked = stored(left.groupBy("band", slot).agg(best).select("band", "best.*").toDF("band", "pick", "other", "m", "known"), "picked")
+        best = F.max_by(F.struct("content", "root", "n", "shared", "bands"), F.struct("reach", "content")).alias("best")
+        picked = left.groupBy("band", slot).agg(best).select("band", "best.*").toDF("band", "pick", "other", "m", "known", "theirs")
+        picked = stored(picked, "picked")
         close = F.least("shared", "known") >= share * (F.col("n") + F.col("m"))
-        met = left.join(picked, "band").where((F.col("root") != F.col("other")) & close)
+        # Two texts meet in several buckets; the first of these has to compare them.
+        first = F.array_min(F.array_intersect("bands", "theirs")) == F.col("band")
+        met = left.join(picked, "band").where((F.col("root") != F.col("other")) & close & first)
         pairs = met.select(F.least("content", "pick").alias("a"), F.greatest("content", "pick").alias("b")).distinct()
         pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
         seen = seen.unionByName(pairs)
@@ -215,11 +218,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     places = first.select("content", F.explode("bands").alias("band"))
     shared = places.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = stored(places.join(shared, "band"), "places")
-    reach = stored(places.groupBy("content").agg(F.sum("n").alias("reach")), "reach")
+    reach = stored(places.groupBy("content").agg(F.sum("n").alias("reach"), F.collect_list("band").alias("bands")), "reach")
     held = first.join(reach, "content", "left_semi").select("key", "content")
     texts = rows.join(held, "key").groupBy("content").agg(F.min("text").alias("text"))
     texts = stored(texts.select("content", _shingle_hashes("text").alias("shingles")), "shingles")
-    groups = _linked(places.join(reach, "content").select("content", "band", "reach"), texts, similarity)
+    groups = _linked(places.join(reach, "content").select("content", "band", "reach", "bands"), texts, similarity)
     known = sketches.select("key", "doc_id", "content").distinct()
     members = known.join(groups.select(F.col("node").alias("content"), "root"), "content", "left")
     named = stored(members.select("key", "doc_id", F.coalesce("root", "content").alias("root")), "members")
