@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -123,6 +124,26 @@ def test_shortened_items_are_found(spark):
     assert [(r.doc_id, r.similarity, r.first_word, r.words) for r in found] == [(0, 25 / 26, 0, 29), (1, 21 / 26, 0, 25), (4, 24 / 26, 0, 28)]
 
 
+def test_short_and_unnamed_items_and_texts_without_spaces(spark):
+    rng = random.Random(8)
+    han = ["".join(rng.choices("山川日月木火土金水人大小中上下天地", k=60)) for _ in range(3)]
+    items = spark.createDataFrame([(None, words(1, 20)), (2, "alpha beta gamma"), (3, "alpha"), (4, han[0])], "item_id long, text string")
+    texts = [f"x {words(1, 20)} y", "One Alpha, beta gamma two.", "alpha beta", "alpha", f"月{han[0]}日", han[1], "alpha beta gamma"]
+    found = contamination.contaminated(table(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.words) for r in found} == {(0, None, 1, 20), (1, 2, 1, 3), (3, 3, 0, 1), (4, 4, 1, 60), (6, 2, 0, 3)}
+    groups = near_dups.near_duplicates(table(spark, [han[0], han[0][:50] + "“大”。" + han[0][51:], han[1], "“it’s”  — a b c d e", "it's a b c d e"])).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3}
+
+
+def test_pipeline_drops_contaminated_rows_by_id_and_text(spark, tmp_path):
+    item = words(1, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"a {item} b"), (7, f"c {item} d"), (7, words(2, 40)), (None, words(3, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == sorted(text for _, text in rows[2:])
+
+
 def test_repeated_passages_stay_once(spark):
     passage, line = words(7, 63), "One short line."
     texts = [f"{words(s, 40)}\n{line}\n{passage}\n{words(s + 50, 40)}" for s in range(5)]
@@ -149,6 +170,23 @@ def test_page_text_leaves_furniture_out():
     assert [html_text.page_text(x) for x in (None, "", "<div><br></div>", "plain")] == ["", "", "", "plain"]
 
 
+def test_page_text_keeps_all_blocks_of_an_article():
+    part = [f"Part {i} of this invented article has some plain words." for i in range(6)]
+    blocks = "".join(f"<div><p>{a}<p>{b}</div>" for a, b in zip(part[::2], part[1::2], strict=True))
+    assert html_text.page_text(f"<body>{blocks}</body>") == "\n".join(part)
+    articles = f"<article>{part[0]}</article><div class='top-ad'>Buy</div><article>{part[1]}</article><article class=comment>{part[2]}</article>"
+    assert html_text.page_text(articles) == "\n".join(part[:2])
+    named = f"<article><p>{part[0]} <math><mi>x</mi></math><p class=share-price>{part[1]}<p class='widget-howto'>{part[2]}<p class=share-buttons>Tell all</article>"
+    assert html_text.page_text(named) == "\n".join([f"{part[0]} x", *part[1:3]])
+
+
+def test_malformed_and_deep_pages_are_read():
+    assert [html_text.page_text(x) for x in ("<p>a<![foo[x]]>b", "<p>x<![CDATA[y]]>z", "<p>a</p><!-- b")] == ["ab", "xz", "a"]
+    assert html_text.page_text("<p>a</p><![ x").startswith("a")
+    began = time.process_time()
+    assert html_text.page_text("<div>" * 50_000 + "deep") == "deep" and time.process_time() - began < 10
+
+
 def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     cases = {
         "http://Shop.Example.org/es/1?x": ("shop.example.org", "/es/1", "example.org/es/", "block"), "https://a.org": ("a.org", "", None, "allow"),
@@ -162,6 +200,13 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(cases.values())
 
 
+def test_mined_rules_decide_about_pages_without_a_listed_rule(spark, data_dir):
+    judged = queries.judge_page_urls(spark, os.path.join(data_dir, "sf0.1")).where("rule is null")
+    assert {r.verdict for r in judged.select("verdict").distinct().collect()} == {"allow", "block"}
+    none = spark.createDataFrame([("http://a.org/x", True)], "url string, bad boolean")
+    assert url_rules.mine_rules(none, "url", "bad").count() == 0 and url_rules.mine_rules(none.limit(0), "url", "bad").count() == 0
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"), (3, "a/b/LICENSE.md", "Licensed under CC BY-NC 4.0."),
             (4, "a/y.txt", "x\nLicensed under the Apache License, Version 2.0.\ny"), (5, "z/q.txt", None), (6, "a/d/e.txt", "")]

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import U64, WordHasher, mix, shingles, text_blocks
+from .words import U64, WordHasher, Words, mix, shingles, text_blocks
 
 BITS = 256
 BLOCKS = BITS // 8  # of one byte
 RADIUS = 2 * BLOCKS - 1  # then some block differs in at most one bit; texts of similarity 0.8 lie about 39 bits apart
 _POPCOUNT = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _FILTER_BITS = 22
+SHORT = (3, 4)  # words of an item with less than one shingle that are enough to tell it
 
 
 def signs(hashes: np.ndarray) -> np.ndarray:
@@ -43,7 +44,7 @@ def window_fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
 class Items:
     """Benchmark items by length in shingles, with their fingerprints and the block index."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     bags: list[np.ndarray]
     by_size: dict[int, np.ndarray]
     words: np.ndarray
@@ -52,9 +53,10 @@ class Items:
     shingles: np.ndarray  # distinct, ascending
     sizes: list[np.ndarray]  # for each of them, the lengths of the items that hold it
     filter: np.ndarray
+    short: dict[int, dict[int, list[int]]]  # items of three or four words, by length and hash
 
     @staticmethod
-    def read(ids: list[int], texts: list[str]) -> Items:
+    def read(ids: list[int | None], texts: list[str]) -> Items:
         words = WordHasher()(pa.array(texts, pa.string()))
         runs, first = shingles(words)
         bags = [np.sort(runs[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -71,7 +73,11 @@ class Items:
         sizes = np.split(np.repeat(length, length)[order], np.cumsum(np.bincount(at, minlength=len(known)))[:-1]) if len(known) else []
         hit = np.zeros(1 << _FILTER_BITS, bool)
         hit[(known >> U64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        return Items(np.array(ids, np.int64), bags, by_size, np.diff(words.first), prints, files, known, [np.unique(s) for s in sizes], hit)
+        short: dict[int, dict[int, list[int]]] = {}
+        for i, size in enumerate(np.diff(words.first).tolist()):
+            if size in SHORT:
+                short.setdefault(size, {}).setdefault(int(runs[first[i]]), []).append(i)
+        return Items(ids, bags, by_size, np.diff(words.first), prints, files, known, [np.unique(s) for s in sizes], hit, short)
 
     def near(self, size: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of window and item within ``RADIUS`` bits, by way of the blocks they share."""
@@ -113,6 +119,19 @@ class Items:
         return best
 
 
+    def search_short(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first word of the first place of each item of three or four words."""
+        for size, held in self.short.items():
+            runs, first = shingles(words, size)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(held), U64)))
+            texts = np.searchsorted(first, hits, side="right") - 1
+            done = set()
+            for hit, text in zip(hits.tolist(), texts.tolist(), strict=True):
+                if words.first[text + 1] - words.first[text] > size and (text, int(runs[hit])) not in done:  # else found as a whole text
+                    done.add((text, int(runs[hit])))
+                    yield from ((text, item, hit - int(first[text])) for item in held[int(runs[hit])])
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """Similarity of two ascending lists, repeats counted."""
     x, n = np.unique(a, return_counts=True)
@@ -129,9 +148,10 @@ def contaminated(
     """Every document with a benchmark item in it: doc_id, item_id, similarity, first_word and words.
 
     One row per document and item, for the item's best window (the first of
-    equals); ``words`` is that window's length. Case and punctuation do not count. An item of fewer than five words
-    is found only in a document that consists of it. Null and empty texts match
-    nothing. Benchmarks beyond ``items_per_pass`` items are searched for in
+    equals); ``words`` is that window's length. Case and punctuation do not count. An item of three
+    or four words is found where all of them stand in a row, a shorter one only in
+    a document that consists of it. Null and empty texts match nothing; items
+    without id are searched for too. Benchmarks beyond ``items_per_pass`` items are searched for in
     several passes over the documents, so no task holds more than that.
     """
     spark = documents.sparkSession
@@ -159,7 +179,9 @@ def contaminated(
                     for t in np.unique(of).tolist():
                         own = slice(first[t], first[t + 1])
                         for item, (score, at) in items.search(runs[own], hits[of == t] - first[t], similarity).items():
-                            out.append((batch.column("doc_id")[row + t].as_py(), items.ids[item].item(), score, at, min(items.words[item], length[t]).item()))
+                            out.append((batch.column("doc_id")[row + t].as_py(), items.ids[item], score, at, min(items.words[item], length[t]).item()))
+                    for t, item, at in items.search_short(words):
+                        out.append((batch.column("doc_id")[row + t].as_py(), items.ids[item], 1.0, at, items.words[item].item()))
                 columns = list(zip(*out, strict=True)) if out else [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays(

@@ -3,12 +3,14 @@
 Every node of a page's tree gets its characters per tag, lowered where much of
 the text stands in links. Densities are summed over a node's children; the node
 with the largest sum is the core of the article, and it grows towards the body
-for as long as the parent is at least as dense as the body itself.
+for as long as the parent is at least as dense as the body itself. Blocks beside it
+that are as dense as the thinnest node on the way to the body belong to it too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -30,14 +32,16 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "body", "select"}
 # Elements that never hold an article's text.
 DROPPED = {
-    "aside", "button", "canvas", "dialog", "embed", "footer", "form", "head", "iframe", "label", "math", "menu", "nav", "noscript",
+    "aside", "button", "canvas", "dialog", "embed", "footer", "form", "head", "iframe", "label", "menu", "nav", "noscript",
     "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
 DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"}
-# Words in a class or id that mark page furniture.
+# Classes and ids that mark page furniture: one of these names, alone or with words that only say what kind of box it is.
 DROPPED_NAMES = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|adverts?|advertisements?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|"
-    r"navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|sponsors?|subscribe|toolbar|widget)(?![a-z])"
+    r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|article|entry|user|reader|social|cookie)[-_])*"
+    r"(?:ads?|adverts?|advertisements?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|"
+    r"popup|promo|related|replies|share|sharing|sidebar|social|sponsored|sponsors?|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|banner|bar|block|box|buttons?|container|content|footer|form|header|inner|items?|left|links?|list|menu|posts?|right|section|slot|thread|unit|wrap|wrapper|\d+))*(?!\S)"
 )
 ARTICLES = {"article", "main"}
 
@@ -48,49 +52,69 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.marked, self.texts = ["html"], [0], [False], []
-        self.open = [0]
+        self.within = [False]  # whether a node is an article or inside one
+        self.open, self.count = [0], Counter()  # open nodes, and how many of each tag
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...]>`` has no meaning in a page; like browsers, take it for a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.close_within({"p"}, {"button", "td", "th", *HOLDERS})
         if tag in CLOSES:
             self.close_within(CLOSES[tag], HOLDERS)
-        if tag in ("html", "body") and tag in self.tags:
+        if tag == "html" or tag == "body" and self.count["seen body"]:
             return
+        self.count["seen body"] += tag == "body"
         names = dict(attrs)
         named = f"{names.get('class') or ''} {names.get('id') or ''}".lower()
-        inside = any(self.tags[i] in ARTICLES for i in self.open)
+        inside = self.within[self.open[-1]]
+        furniture = bool(DROPPED_NAMES.search(named))
         marked = (
             tag in DROPPED
             or tag == "header" and not inside
             or (names.get("role") or "").lower() in DROPPED_ROLES
             or "hidden" in names
-            or tag not in ARTICLES | {"html", "body"} and bool(DROPPED_NAMES.search(named))
+            or tag not in ("main", "html", "body") and furniture
         )
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.marked.append(marked)
-        if tag in ARTICLES:  # a wrapper named after its sidebar or menu still holds the article
+        self.within.append(inside or tag in ARTICLES)
+        if tag in ARTICLES and not inside and not marked:  # a wrapper named after its sidebar or menu still holds the article
             for i in self.open:
                 self.marked[i] &= self.tags[i] in DROPPED
         if tag in SPACES:
             self.handle_data(" ")
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.count[tag] += 1
+
+    def close(self, depth: int | None = None) -> None:
+        """Close all nodes from ``depth`` on; without it, end the page."""
+        if depth is None:
+            super().close()
+            return
+        for i in self.open[depth:]:
+            self.count[self.tags[i]] -= 1
+        del self.open[depth:]
 
     def close_within(self, tags: set[str], limits: set[str]) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
-                del self.open[depth:]
+                self.close(depth)
                 return
             if tag in limits:
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.count[tag] else ():
             if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
+                self.close(depth)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -136,13 +160,22 @@ class Page(HTMLParser):
             if dense[parents[best]] < dense[body]:
                 break
             best = parents[best]
-        return self.text_below(best, gone)
-
-    def text_below(self, top: int, gone: list[bool]) -> str:
+        # What else is as dense as the path from the core to the body belongs to the text: the blocks beside it, or other articles.
+        path, least = best, dense[best]
+        while path not in (0, body):
+            path = parents[path]
+            least = min(least, dense[path]) if chars[path] else least
+        if tags[best] in ARTICLES:
+            beside = [i for i in range(1, n) if tags[i] in ARTICLES and not self.within[parents[i]]]
+        else:
+            beside = [i for i in range(1, n) if parents[i] == parents[best] and tags[i] in BLOCKS] if parents[best] in (0, body) else []
+        return self.text_below({best, *(i for i in beside if chars[i] and dense[i] >= least)}, gone)
+
+    def text_below(self, tops: set[int], gone: list[bool]) -> str:
         inside = [False] * len(self.tags)
         block = [0] * len(self.tags)
         for i in range(len(self.tags)):
-            inside[i] = i == top or i > 0 and inside[self.parents[i]]
+            inside[i] = i in tops or i > 0 and inside[self.parents[i]]
             block[i] = i if self.tags[i] in BLOCKS or not i else block[self.parents[i]]
         lines, last, seen = [[]], None, 0
         for node, count, text in self.texts:
@@ -161,13 +194,18 @@ def page_text(html: str | None) -> str:
     if not html:
         return ""
     page = Page()
-    page.feed(html)
+    page.feed(html + "-->" * (html.rfind("<!--") > html.rfind("-->")))  # an open comment lasts to the end
     page.close()
     return page.main_text()
 
 
 def main_text(html: Column) -> Column:
-    """The main text of an HTML column, without menus, adverts, forms, scripts, comments and other page furniture."""
+    """The main text of an HTML column, without menus, adverts, forms, scripts, comments and other page furniture.
+
+    Null, empty and text-free pages give an empty text. Unclosed and unknown
+    tags, and malformed declarations, are read as browsers do. Time grows with a
+    page's length, however deep its elements are nested.
+    """
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from .near_dups import near_duplicates
 from .packing import pack
 from .quality import learn_quality, quality_score
 from .repeated_text import remove_repeats
-from .url_rules import UrlRule, judge_urls, mine_rules
+from .url_rules import UrlRule, explicit_rule, judge_urls, mine_rules, url_host, url_path
 from .vector_search import nearest_neighbours
 
 ACCEPTED_QUALITY = 0.3  # documents that score less are rejected
@@ -66,14 +66,12 @@ def find_contaminated(spark: SparkSession, root: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """A verdict for every page's URL.
 
-    The number that ends a URL's path names the document that the page shows; a
-    page whose document is labelled toxic or of low quality counts as one to block.
+    URLs that an explicit rule allows or blocks are the labelled ones: what they
+    have in common decides about URLs that no explicit rule covers.
     """
     pages = read(spark, root, "pages")
-    number = F.regexp_extract("url", r"/(\d+)(?:\.\w+)?/?(?:[?#].*)?$", 1)
-    shown = pages.select("url", number.try_cast("bigint").alias("doc_id"))
-    labels = read(spark, root, "labels").groupBy("doc_id").agg(F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
-    mined = mine_rules(shown.join(labels, "doc_id"), "url", "blocked")
+    listed = explicit_rule(url_host(F.col("url")), url_path(F.col("url")), URL_RULES)["verdict"]
+    mined = mine_rules(pages.select("url", (listed == "block").alias("blocked")), "url", "blocked")
     return judge_urls(pages, URL_RULES, mined)
 
 

@@ -65,13 +65,16 @@ def mine_rules(urls: DataFrame, url: str, blocked: str, min_support: float = 0.0
     combination must occur in ``min_support`` of the labelled URLs, in
     ``min_rows`` of them at least, and be blocked in ``min_confidence`` of them.
     Of two rules with the same confidence or less, one that contains the other
-    adds nothing, and the index drops neither: both match the same URLs.
+    adds nothing, and the index drops neither: both match the same URLs. Fewer
+    than ``min_rows`` labelled URLs, or none, give no rules.
     """
     known = urls.where(F.col(blocked).isNotNull())
     tokens = url_tokens(url_host(F.col(url)), url_path(F.col(url)))
     baskets = known.select(F.concat(tokens, F.when(F.col(blocked), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items"))
     total = known.count()
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / max(total, 1)), minConfidence=min_confidence).fit(baskets)
+    if total < min_rows:
+        return urls.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / total), minConfidence=min_confidence).fit(baskets)
     return model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(F.col("antecedent").alias("tokens"), "confidence")
 
 

@@ -1,14 +1,16 @@
 """Word hashes of whole Arrow text columns, computed with NumPy over the raw UTF-8 bytes.
 
-A word is a run of letters, digits and non-ASCII characters, compared without
-case. No Python object is made for a word, so a task reads hundreds of
+A word is a run of letters, marks and digits of any script, compared without
+case; of scripts that put no spaces between words, each character is one. No Python object is made for a word, so a task reads hundreds of
 megabytes of text within seconds.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,33 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_SOLID = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 _BYTE_VALUE = mix(np.arange(256), 1)
 _CHUNK_BYTE = np.array([chr(b) not in " \t\n\v\f\r" for b in range(256)])
 _FOLDED_VALUE = _BYTE_VALUE[[ord(chr(b).lower()) if b < 128 else b for b in range(256)]]
 
 
+@cache
+def _in_words() -> np.ndarray:
+    """For every code point, whether it stands in words."""
+    return np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)])
+
+
+def unusual_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, length and code point of the characters that may be punctuation or a word of their own.
+
+    That leaves out ASCII and the letters of Latin, Greek and Cyrillic.
+    """
+    at = np.flatnonzero((data == 0xC2) | (data >= 0xD6))
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    code = data[at].astype(np.int64) & (0x7F >> size)
+    for i in (1, 2, 3):
+        more = size > i
+        code[more] = code[more] << 6 | (data[at[more] + i] & 0x3F)
+    return at, size, code
+
+
 @dataclass
 class Words:
     """The words of a block of texts: their hashes, byte positions, and where each text's words begin."""
@@ -104,9 +128,22 @@ class WordHasher:
         if n > len(self.up):
             self._grow(n)
         inside = self.inside[data]
+        alone = []
+        if not self.chunks:
+            at, size, code = unusual_characters(data)
+            if len(at):
+                for i in range(4):
+                    inside[at[size > i] + i] = _in_words()[code[size > i]]
+                solid = np.zeros(len(at), bool)
+                for low, high in _SOLID:
+                    solid |= (code >= low) & (code <= high)
+                alone = [at[solid], (at + size)[solid]]
         begin, end = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
+        for border in alone:
+            begin[border[border < n]] |= inside[border[border < n]]
+            end[border[border > 0] - 1] |= inside[border[border > 0] - 1]
         edge = np.unique(offsets[(offsets > 0) & (offsets < n)])  # words never run from one text into the next
         begin[edge] |= inside[edge]
         end[edge - 1] |= inside[edge - 1]
