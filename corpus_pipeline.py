@@ -19,6 +19,14 @@ from thermospark.llm.queries import ACCEPTED_QUALITY, read, tokenizer_file
 from thermospark.llm.repeated_text import remove_repeats
 
 
+ROW_KEY = "_document_key"
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row's id and text, as ids can be missing or repeated."""
+    return docs.withColumn(ROW_KEY, document_key(F.col("doc_id"), F.col("text")))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     machine = learn_quality(docs.where(~held_out(F.col("doc_id"))), read(spark, sf_dir, "labels"))
@@ -27,9 +35,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates; of fully repeated rows, one."""
-    dropped = near_duplicates(docs).where(~F.col("keep")).select("key")
-    kept = docs.withColumn("key", document_key(F.col("doc_id"), F.col("text"))).join(dropped, "key", "left_anti")
-    return kept.dropDuplicates(["key"]).select(docs.columns)
+    dropped = near_duplicates(docs).where(~F.col("keep")).select(F.col("key").alias(ROW_KEY))
+    return with_key(docs).join(dropped, ROW_KEY, "left_anti").dropDuplicates([ROW_KEY]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +47,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = contaminated(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contaminated(with_key(docs), read(spark, sf_dir, "benchmark"), doc_id=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY))
+    return with_key(docs).join(found.distinct(), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
