@@ -9,7 +9,7 @@ import pytest
 
 from thermospark import queries
 
-# Queries that stop the job, by design, when an event names a batch without product limits.
+# Queries that stop the job, by design, when a recorded reading names a batch without product limits.
 FAILS_ON_UNKNOWN_BATCH = {"replay_status"}
 
 NAMES = sorted(

@@ -8,11 +8,11 @@ summarize machines and gaps, and build the room contingency table that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospark.functions import json as J
-from thermospark.functions.frames import one_row
+from thermospark.functions.frames import attach_row, one_row
 from thermospark.functions.numeric import pct, seconds_between
 from thermospark.functions.quantiles import attach_quantiles, exact_quantiles
 from thermospark.functions.windows import day_bucket, neighbours
@@ -22,7 +22,8 @@ FLAT_COLUMNS = (
     "id", "parse_error", "event_timestamp", "event_machine_id", "event_machine_type", "event_room_id",
     "event_temperature_c", "ingestion_delay_seconds",
 )
-REQUIRED_AUDIT_FIELDS = ("event_timestamp", "event_machine_id", "event_machine_type")
+JOURNAL_AUDIT_COLUMNS = 10  # id, received_at_utc, broker, topic, qos, retained, raw_hash, classification, machine_id, supplier
+REQUIRED_PAYLOAD_FIELDS = ("machine_id", "machine_type", "zone", "room_id", "temperature_c", "state")
 
 
 def flatten_journal(journal: DataFrame) -> DataFrame:
@@ -41,9 +42,60 @@ def flatten_journal(journal: DataFrame) -> DataFrame:
         J.text_field(F.col("_p"), "state").alias("event_state"),
         J.text_field(F.col("_p"), "alarm_code").alias("event_alarm_code"),
         J.number_field(F.col("_p"), "temperature_c").alias("event_temperature_c"),
+        _missing_cells(ts).alias("missing_cells"),
     ).withColumn("ingestion_delay_seconds", seconds_between(F.col("received_at_utc"), F.col("event_timestamp")))
 
 
+def _missing_cells(event_time: Column) -> Column:
+    """How many of the nine required values a journal row lacks; a value that is no time counts as lacking one."""
+    absent = [F.col("raw_hash").isNull(), F.col("received_at_utc").isNull(), event_time.isNull()]
+    absent += [~F.coalesce(J.has_value(F.col("_p"), key), F.lit(False)) for key in REQUIRED_PAYLOAD_FIELDS]
+    return sum((x.cast("long") for x in absent[1:]), absent[0].cast("long"))
+
+
+def payload_fields(journal: DataFrame) -> DataFrame:
+    """Every field of every payload object: ``id``, ``received_at_utc``, ``field`` and its ``value`` (VARIANT).
+
+    The inner fields of a nested object count instead of the object itself, with
+    the keys joined by dots; an array is one field, and an empty object is none.
+    """
+    parsed = J.with_strict_json(journal.select("id", "received_at_utc", "payload_json"), F.col("payload_json"), "value")
+    level = parsed.where(J.is_object(F.col("value"))).select("id", "received_at_utc", F.lit("").alias("path"), "value")
+    found = None
+    while found is None or not level.isEmpty():
+        inner = F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("key", "value")
+        fields = level.select("id", "received_at_utc", "path", inner).withColumn("field", F.concat("path", "key"))
+        nested = F.coalesce(J.is_object(F.col("value")), F.lit(False))
+        leaves = fields.where(~nested).select("id", "received_at_utc", "field", "value")
+        found = leaves if found is None else found.unionByName(leaves)
+        level = fields.where(nested).select("id", "received_at_utc", F.concat("field", F.lit(".")).alias("path"), "value")
+    return found
+
+
+def payload_field_profile(journal: DataFrame) -> DataFrame:
+    """Per payload field, unknown ones included: rows with it, how often it is missing or null, its types, range and first and last receipt."""
+    parsed = J.with_strict_json(journal.select("payload_json"), F.col("payload_json"), "_p")
+    objects = parsed.agg(F.count_if(J.is_object(F.col("_p"))).alias("objects"))
+    value = F.col("value")
+    kind = F.schema_of_variant(value)
+    types = (
+        F.when(value.isNull() | F.is_variant_null(value), F.lit(None)).when(J.is_number(value), "number").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("ARRAY"), "array").otherwise("string")
+    )
+    rows = payload_fields(journal).select("field", "received_at_utc", types.alias("type"), F.try_variant_get(value, "$", "double").alias("number"))
+    number = F.when(F.col("type") == "number", F.col("number"))
+    fields = rows.groupBy("field").agg(
+        F.count(F.lit(1)).alias("rows_present"), F.count_if(F.col("type").isNull()).alias("rows_null"),
+        F.sort_array(F.collect_set("type")).alias("json_types"), F.min(number).alias("min_number"), F.max(number).alias("max_number"),
+        F.min("received_at_utc").alias("first_received"), F.max("received_at_utc").alias("last_received"),
+    )
+    missing = F.col("objects") - F.col("rows_present") + F.col("rows_null")
+    return attach_row(fields, objects).select(
+        "field", "rows_present", "rows_null", pct(missing, F.col("objects")).alias("missing_pct"), "json_types", "min_number", "max_number",
+        "first_received", "last_received",
+    )
+
+
 def reading_gaps(flat: DataFrame) -> DataFrame:
     """Seconds since the same machine's previous event (ordered by event time, then id); NULL first."""
     rows = flat.where(F.col("event_machine_id").isNotNull() & F.col("event_timestamp").isNotNull()).withColumn(
@@ -64,23 +116,31 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
     return out.select("event_machine_id", "events", "median_gap_seconds", "max_gap_seconds")
 
 
-def dataset_profile(journal: DataFrame, flat: DataFrame, column_count: int = len(FLAT_COLUMNS)) -> DataFrame:
+def dataset_profile(journal: DataFrame, flat: DataFrame) -> DataFrame:
     """One row: rows, columns, receive range, duplicated-hash rows, unreadable JSON, missing required cells.
 
+    Columns are those of the journal, one per payload field found anywhere, and the ingestion delay.
+    """
+    fields = payload_fields(journal).agg((F.count_distinct("field") + JOURNAL_AUDIT_COLUMNS + 1).cast("int").alias("column_count"))
+    return one_row(_row_profile(flat), fields).select(
+        "row_count", "column_count", "first_received", "last_received", "duplicated_hash_rows", "unreadable_json", "missing_required_cells")
+
+
+def _row_profile(flat: DataFrame) -> DataFrame:
+    """The figures of the profile that need no payload fields.
+
     Rows are first combined per raw_hash (map-side), then folded into one row,
     so every member of a repeated hash is counted without a second scan.
     """
-    missing = sum(F.col(c).isNull().cast("long") for c in REQUIRED_AUDIT_FIELDS)
     per_hash = flat.groupBy("raw_hash").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("received_at_utc").alias("_first"),
         F.max("received_at_utc").alias("_last"),
         F.count_if(F.col("parse_error")).alias("_bad"),
-        F.sum(missing).alias("_missing"),
+        F.sum("missing_cells").alias("_missing"),
     )
     return per_hash.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.lit(column_count).cast("int").alias("column_count"),
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
         F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("duplicated_hash_rows"),
@@ -203,7 +263,7 @@ def audit_summary(flat: DataFrame, rules: DataFrame, runs: DataFrame, journal: D
     counts = rows.agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("_eligible")).alias("eligible"))
     hours = hourly_counts(journal).agg(F.count(F.lit(1)).alias("active_hours"))
     stale = stale_runs(runs).agg(F.count(F.lit(1)).alias("stale_runs"))
-    profile = dataset_profile(journal, flat).select("duplicated_hash_rows", "missing_required_cells")
+    profile = _row_profile(flat).select("duplicated_hash_rows", "missing_required_cells")
     return (
         one_row(counts, hours, stale, profile)
         .select(

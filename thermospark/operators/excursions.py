@@ -13,7 +13,9 @@ machine that sends a large share of the data does not land in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospark import config
@@ -82,13 +84,18 @@ def excursions(
     qualified: DataFrame,
     max_gap_seconds: int = config.EXCURSION_MAX_GAP_SECONDS,
     expected_interval_seconds: int | None = None,
+    columns: Sequence[str] = (),
+    more: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per machine, zone, room, batch and excursion number (NULL keys are groups).
 
+    ``more`` adds aggregates over each excursion's readings by name; ``columns``
+    names what they need beside ``EXCURSION_INPUT``.
+
     is_confirmed is three-valued: two or more readings, or a TEMP_EXCURSION alarm,
     confirm; a single reading with no alarm gives NULL, with another alarm false.
     """
-    needed = qualified.select(*EXCURSION_INPUT)  # before the shuffle, which would carry whole payloads otherwise
+    needed = qualified.select(*EXCURSION_INPUT, *columns)  # before the shuffle, which would carry whole payloads otherwise
     neighboured = represented_duration(reading_neighbours(needed), expected_interval_seconds)
     numbered = number_excursions(neighboured, max_gap_seconds)
     weighted = numbered.withColumn(
@@ -103,6 +110,7 @@ def excursions(
         F.sum("_degree_minutes").alias("degree_minutes"),
         F.min("temperature_c").alias("min_temperature_c"),
         F.max("temperature_c").alias("max_temperature_c"),
+        *(value.alias(name) for name, value in (more or {}).items()),
     )
     return grouped.select(
         *EXCURSION_KEY,
@@ -117,6 +125,7 @@ def excursions(
         "degree_minutes",
         F.col("min_temperature_c").cast("decimal(7,3)").alias("min_temperature_c"),
         F.col("max_temperature_c").cast("decimal(7,3)").alias("max_temperature_c"),
+        *(more or {}),
     )
 
 

@@ -72,12 +72,28 @@ def qualify_by_product(events: DataFrame, batches: DataFrame, products: DataFram
     )
 
 
-def replay_status(events: DataFrame, batches: DataFrame, products: DataFrame) -> DataFrame:
-    """Like ``qualify_by_product``, but an event without batch limits or temperature fails the job."""
-    joined = events.join(_limits(batches, products), "batch_id", "left")
-    failure = F.raise_error(F.concat(F.lit("no limits or no temperature for batch "), F.coalesce("batch_id", F.lit("NULL"))))
-    status = F.when(
-        F.col("temp_min_c").isNull() | F.col("temp_max_c").isNull() | F.col("temperature_c").isNull(),
-        failure.cast("string"),
-    ).otherwise(_status(F.col("temperature_c"), F.col("temp_min_c"), F.col("temp_max_c")))
-    return joined.select("raw_hash", "batch_id", status.alias("temperature_status"))
+def replay_status(lines: DataFrame, batches: DataFrame, products: DataFrame) -> DataFrame:
+    """Judge a recorded file of readings, line by line, against the limits of each lot's product.
+
+    Blank lines are skipped. Any other fault fails the job: a line that is no
+    JSON object with the four keys, a temperature that is no number, or a lot without limits.
+    """
+    recorded = J.with_strict_json(lines.where(F.col("line").rlike(r"\S")), F.col("line"), "_r")
+    whole = J.is_object(F.col("_r"))
+    for key in ("timestamp", "batch_id", "sensor_id", "temperature_c"):
+        whole = whole & J.has_key(F.col("_r"), key)
+    text = J.text_field(F.col("_r"), "temperature_c")
+    number = F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
+    rows = recorded.select(
+        "line_no", F.coalesce(whole, F.lit(False)).alias("_whole"), J.text_field(F.col("_r"), "timestamp").alias("timestamp"),
+        J.text_field(F.col("_r"), "batch_id").alias("batch_id"), J.text_field(F.col("_r"), "sensor_id").alias("sensor_id"), number.alias("temperature_c"),
+    )
+    joined = rows.join(_limits(batches, products), "batch_id", "left")
+    low, high, at = F.col("temp_min_c").cast("double"), F.col("temp_max_c").cast("double"), F.concat(F.lit(" in line "), "line_no")
+    fault = (
+        F.when(~F.col("_whole"), F.concat(F.lit("no reading with the four keys"), at))
+        .when(F.col("temperature_c").isNull(), F.concat(F.lit("no numeric temperature"), at))
+        .when(low.isNull() | high.isNull(), F.concat(F.lit("no limits for batch "), F.coalesce("batch_id", F.lit("NULL")), at))
+    )
+    status = F.when(fault.isNotNull(), F.raise_error(fault).cast("string")).otherwise(_status(F.col("temperature_c"), low, high))
+    return joined.select("line_no", "timestamp", "batch_id", "sensor_id", "temperature_c", status.alias("temperature_status"))

@@ -7,6 +7,8 @@ different times or for different sites share it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def weather_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def weather_snapshots(records: DataFrame) -> DataFrame:
-    """One row of current conditions per record; missing or null fields are NULL."""
+def weather_snapshots(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of current conditions per record; missing or null fields are NULL. ``keep`` names more columns of the records to return."""
     records = J.evaluate_once(records, _current=J.field(F.col("_payload"), "current"))
     current = F.col("_current")
     record_json = F.to_json(
@@ -65,6 +67,7 @@ def weather_snapshots(records: DataFrame) -> DataFrame:
         F.round(J.field(current, "weather_code", "decimal(38,6)"), 0).try_cast("int").alias("weather_code"),
         J.field(current, "wind_speed_10m", "decimal(7,3)").alias("wind_speed_kmh"),
         record_json.alias("payload_json"),
+        *keep,
     )
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
 from thermospark import config
-from thermospark.operators import audit, checks, dashboards, ingest, kpis, legacy, live, marts, monitoring, qualify, scorecards, stats, weather
+from thermospark.operators import audit, checks, dashboards, ingest, investigation, kpis, legacy, live, marts, monitoring, qualify, scorecards, stats, weather
 from thermospark.plans import jobs
 from thermospark.session import scratch_dir
-from thermospark.sources import files
+from thermospark.sources import archive, files
 from thermospark.sources.tables import read_stream, read_table
 from thermospark.streaming import jobs as streams
 
@@ -278,6 +278,10 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     return audit.dataset_profile(_t(spark, root, "capture_journal"), flat_journal(spark, root))
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audit.payload_field_profile(_t(spark, root, "capture_journal"))
+
+
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.hourly_counts(_t(spark, root, "capture_journal"))
 
@@ -317,14 +321,8 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str, table: str = "machines", column: str = "zone") -> DataFrame:
-    """Rows of ``table`` whose ``column`` is NULL (by default machines without a zone), as key and column.
-
-    Every table here leads with its key (machine_id, raw_hash, batch_id), so the failing rows are
-    reported by that key and the checked column.
-    """
-    df = _t(spark, root, table)
-    key = df.columns[0]
-    return checks.check_not_null(df, column).select(*dict.fromkeys([key, column]))
+    """Whole rows of ``table`` whose ``column`` is NULL, by default machines without a zone."""
+    return checks.check_not_null(_t(spark, root, table), column)
 
 
 def check_unique(spark: SparkSession, root: str, table: str = "raw_events", column: str = "source_event_id") -> DataFrame:
@@ -509,7 +507,7 @@ def qualify_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_status(spark: SparkSession, root: str) -> DataFrame:
-    return legacy.replay_status(legacy_events(spark, root), _t(spark, root, "batches"), _t(spark, root, "products"))
+    return legacy.replay_status(_t(spark, root, "replay_lines"), _t(spark, root, "batches"), _t(spark, root, "products"))
 
 
 # --- jobs and file round trips ---------------------------------------------------------------
@@ -627,3 +625,38 @@ def capture_stream(spark: SparkSession, root: str) -> DataFrame:
         "id", "received_at_utc", "broker", "topic", "payload_text", "payload_json", "raw_hash", "classification",
         "matched_keywords", "machine_id", "supplier",
     )
+
+
+def delivery_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every broker delivery on its way into an empty raw table."""
+    out = scratch_dir(spark, "deliveries")
+    streams.delivery_stream(read_stream(spark, root, "broker_messages"), out).awaitTermination()
+    return streams.delivery_ledger(spark, out)
+
+
+def raw_message_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all broker deliveries and list them with the hash of what the archive gives back."""
+    path = scratch_dir(spark, "message-archive")
+    archive.archive_messages(_t(spark, root, "broker_messages"), path)
+    restored = ingest.fingerprint_messages(archive.read_archive(spark, path))
+    return restored.select(
+        "seq", "broker", "topic", "received_at", F.date_trunc("hour", "received_at").alias("archive_hour"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"), "raw_hash",
+    )
+
+
+def read_weather_records(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the records of all weather responses and read them back for reloading."""
+    path = scratch_dir(spark, "weather-archive")
+    files.write_weather_records(weather.weather_records(_t(spark, root, "weather_responses")), path)
+    records = files.read_weather_records(spark, path)
+    asked = {"asked_latitude": F.col("requested_latitude"), "asked_longitude": F.col("requested_longitude")}
+    snapshots = weather.weather_snapshots(records.withColumns(asked), keep=tuple(asked))
+    return snapshots.select(
+        "source_url", "site_id", "fetched_at", F.col("asked_latitude").alias("requested_latitude"), F.col("asked_longitude").alias("requested_longitude"),
+        "payload_hash", "observed_at", "temperature_c",
+    )
+
+
+def excursion_investigation(spark: SparkSession, root: str) -> DataFrame:
+    return investigation.excursion_investigation(qualified(spark, root), _t(spark, root, "batches"), _t(spark, root, "products"), loaded_weather(spark, root))

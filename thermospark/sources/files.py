@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thermospark.functions.json import with_strict_json
+from thermospark.functions.pyjson import compact_sorted_hash
 from thermospark.session import path_exists, scratch_dir
 
 # The fixed schema of exported payload lines read by the distributed daily job.
@@ -81,36 +83,34 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RULES_CSV_SCHEMA).option("header", True).csv(path)
 
 
+# One archived weather record; ``payload_text`` is the response exactly as it came.
 WEATHER_RECORD_SCHEMA = (
-    "source string, source_url string, site_id string, requested_location struct<latitude: double, longitude: double>, "
-    "fetched_at timestamp, payload_hash string, payload variant"
+    "response_id bigint, source string, source_url string, site_id string, requested_latitude double, requested_longitude double, "
+    "fetched_at string, payload_hash string, payload_text string"
 )
+_ARCHIVE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_weather_records(records: DataFrame, path: str) -> None:
-    """Archive raw weather records as JSON lines in one folder per site and fetch date."""
-    archive = records.select(
-        "site_id",
-        F.to_date("fetched_at").alias("fetched_on"),
-        F.to_json(
-            F.struct(
-                "source", "source_url", "site_id",
-                F.struct(F.col("requested_latitude").alias("latitude"), F.col("requested_longitude").alias("longitude"))
-                .alias("requested_location"),
-                F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("fetched_at"),
-                "payload_hash",
-                F.col("_payload").alias("payload"),
-            )
-        ).alias("value"),
-    )
-    archive.hint("rebalance", "site_id", "fetched_on").write.mode("append").partitionBy("site_id", "fetched_on").text(path)
+    """Archive weather records as JSON lines in one folder per site and hour of fetching."""
+    names = [field.strip().split(" ")[0] for field in WEATHER_RECORD_SCHEMA.split(",")]
+    stamped = records.withColumn("fetched_hour", F.date_format("fetched_at", "yyyy-MM-dd'T'HH")).withColumn("fetched_at", F.date_format("fetched_at", _ARCHIVE_TIME))
+    archive = stamped.select("site_id", "fetched_hour", F.to_json(F.struct(*names)).alias("value"))
+    archive.hint("rebalance", "site_id", "fetched_hour").write.mode("append").partitionBy("site_id", "fetched_hour").text(path)
 
 
 def read_weather_records(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Read archived weather records, one JSON document per line; fails when no file matches."""
+    """Read archived weather records back, as they were before archiving; fails when no file matches.
+
+    A payload that no longer gives its recorded hash fails the job.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     lines = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
     if not lines.inputFiles():
         raise FileNotFoundError(f"{path}: no file matches {pattern}")
-    return lines.select(F.from_json("value", WEATHER_RECORD_SCHEMA).alias("r")).select("r.*")
+    records = lines.select(F.from_json("value", WEATHER_RECORD_SCHEMA).alias("r")).select("r.*")
+    changed = F.raise_error(F.concat(F.lit("archived payload changed: "), F.coalesce("payload_hash", F.lit("no hash")))).cast("string")
+    whole = F.when(compact_sorted_hash(F.col("payload_text")).eqNullSafe(F.col("payload_hash")), F.col("payload_text")).otherwise(changed)
+    records = records.withColumn("payload_text", whole).withColumn("fetched_at", F.to_timestamp("fetched_at", _ARCHIVE_TIME))
+    return with_strict_json(records, F.col("payload_text"), "_payload")

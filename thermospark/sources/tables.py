@@ -57,6 +57,7 @@ SCHEMAS: dict[str, str] = {
         "ts timestamp, component string, outcome string, reason string, `partition` int, `offset` bigint, "
         "duration_s double, run_id bigint"
     ),
+    "replay_lines": "line_no bigint, line string",
     "metric_samples": "ts timestamp, metric string, labels map<string,string>, value double",
 }
 
