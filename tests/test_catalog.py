@@ -9,9 +9,6 @@ import pytest
 
 from thermospark import queries
 
-# Queries that stop the job, by design, when a recorded reading names a batch without product limits.
-FAILS_ON_UNKNOWN_BATCH = {"replay_status"}
-
 NAMES = sorted(
     name
     for name, fn in vars(queries).items()
@@ -24,10 +21,6 @@ NAMES = sorted(
 def test_query_runs_on_odd_tables(spark, data_dir, name):
     root = os.path.join(data_dir, "odd")
     df = getattr(queries, name)(spark, root)
-    if name in FAILS_ON_UNKNOWN_BATCH:
-        with pytest.raises(Exception):
-            df.collect()
-        return
     rows = df.collect()
     assert len(df.columns) == len(set(df.columns))
     assert rows is not None
