@@ -396,22 +396,27 @@ REQUIRED_RAW = (
 )
 
 
+def _no_boolean(payload: Column, key: str) -> Column:
+    """False where a number is expected and JSON has true or false, which would convert to 1 or 0."""
+    return F.coalesce(F.schema_of_variant(J.field(payload, key)) != "BOOLEAN", F.lit(True))
+
+
 def enforce_raw_schema(normalized: DataFrame) -> DataFrame:
     """Cast normalized events to the raw table's types and mark each row ``ok`` or rejected with a reason.
 
     Decimals round half away from zero (5.2345 -> 5.235) and integers round
     before narrowing. A row is rejected when a value that is present fails its
-    cast or overflows (12345.6 for DECIMAL(7,3)), or when a required column is
+    cast or overflows (12345.6 for DECIMAL(7,3), or true for a number), or when a required column is
     NULL; ``reason`` names the first such column in table order.
     """
     p = F.col("_payload")
     typed: dict[str, Column] = {}
     failed: dict[str, Column] = {}
     for name, type_ in DECIMAL_FIELDS:
-        typed[name] = J.field(p, name, type_)
+        typed[name] = F.when(_no_boolean(p, name), J.field(p, name, type_))
         failed[name] = J.has_value(p, name) & typed[name].isNull()
     for name, type_ in INTEGER_FIELDS:
-        typed[name] = F.round(F.col(name), 0).try_cast(type_)
+        typed[name] = F.when(_no_boolean(p, name), F.round(F.col(name), 0).try_cast(type_))
         failed[name] = J.has_value(p, name) & typed[name].isNull()
     typed["qos"] = F.round(F.col("qos"), 0).try_cast("smallint")
     failed["qos"] = F.col("qos").isNotNull() & typed["qos"].isNull()

@@ -1,4 +1,4 @@
-"""Readers for landed broker messages and the envelope log, and the dead-letter sink.
+"""Readers for landed broker messages and the envelope log.
 
 Messages land as Parquet files in the broker-delivery shape; the envelope log is
 read from Kafka when connection options are given, else from files of the same
@@ -43,36 +43,3 @@ def read_envelopes(
     if streaming:
         return read_stream(spark, root, "envelope_records")
     return read_table(spark, root, "envelope_records")
-
-
-def write_dead_letters(letters: DataFrame, path: str | None = None, kafka_options: dict | None = None, topic: str | None = None) -> None:
-    """Send dead letters to a Kafka topic (JSON value keyed by source position) or append them as Parquet."""
-    if kafka_options:
-        out = letters.select(
-            F.concat_ws(":", "source_topic", "source_partition", "source_offset").alias("key"),
-            F.to_json(F.struct(*letters.columns)).alias("value"),
-        )
-        writer = out.write.format("kafka").option("topic", topic)
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        writer.save()
-    else:
-        letters.write.mode("append").parquet(path)
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: dict | None = None,
-) -> DataFrame:
-    """A table from a relational store, read in ``num_partitions`` ranges of ``partition_column``."""
-    return spark.read.jdbc(
-        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
-        numPartitions=num_partitions, properties=properties or {},
-    )
-
