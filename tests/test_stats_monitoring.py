@@ -100,15 +100,3 @@ def test_consumer_lag(spark):
          (T0, "kafka_postgres_consumer", "consumed", None, 1, 4, 0.1, None)], OUTCOMES)
     got = {r.partition: r.lag for r in monitoring.consumer_lag(records, outcomes).collect()}
     assert got == {0: 2, 1: 0, 2: 1, None: 2}
-
-
-def test_evaluate_alerts_pending_then_firing(spark):
-    labels = {"job": "kafka_postgres_consumer", "instance": "c:8000"}
-    values = [1, 0, 0, 0, 0, 0, 1, 0, 0, 1]  # made-up scrape values every 15 s
-    rows = [(T0 + dt.timedelta(seconds=15 * i), "up", labels, float(v)) for i, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "ts timestamp, metric string, labels map<string,string>, value double")
-    episodes = sorted(monitoring.evaluate_alerts(df).collect(), key=lambda r: r.pending_at)
-    assert [(e.pending_at, e.firing_at, e.ended_at, e.state) for e in episodes] == [
-        (T0 + dt.timedelta(seconds=15), T0 + dt.timedelta(seconds=75), T0 + dt.timedelta(seconds=90), "firing"),
-        (T0 + dt.timedelta(seconds=105), None, T0 + dt.timedelta(seconds=135), "pending"),
-    ]

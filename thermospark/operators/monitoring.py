@@ -170,12 +170,6 @@ UP = "up"
 LAG = "pipeline_kafka_consumer_lag"
 LAST_EVENT = "pipeline_last_event_timestamp_seconds"
 
-# Alert rules on scraped gauges: (name, severity, metric, condition on value and ts, seconds held).
-ALERT_RULES = (
-    ("ComponentDown", "critical", UP, "value = 0", 60),
-    ("PipelineSilent", "warning", LAST_EVENT, "unix_seconds(ts) - value > 120", 60),
-    ("ConsumerLagHigh", "warning", LAG, "value > 100", 120),
-)
 # Alert rules on logged outcomes: (name, severity, outcome, window seconds); fire on any increase.
 OUTCOME_ALERT_RULES = (
     ("KafkaDeliveryErrors", "critical", "delivery_error", 300),
@@ -188,48 +182,6 @@ def series_key(labels: Column) -> Column:
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(labels))))
 
 
-def evaluate_alerts(samples: DataFrame, rules=ALERT_RULES) -> DataFrame:
-    """Alert episodes per rule and series: pending from the first sample where the condition holds,
-    firing at the first sample at which it has held for the rule's duration, ended at the first sample
-    where it no longer holds (samples are the evaluation times).
-
-    Each series is scanned in time order; its samples grow with the scrape
-    interval and the time span, not with the data volume.
-    """
-    parts = []
-    for name, severity, metric, condition, hold in rules:
-        s = samples.where(F.col("metric") == metric).select(
-            "ts", series_key(F.col("labels")).alias("series"), F.expr(condition).alias("_on")
-        )
-        w = Window.partitionBy("series").orderBy("ts")
-        runs = s.withColumn(
-            "_start", F.col("_on") & ~F.coalesce(F.lag("_on").over(w), F.lit(False))
-        ).withColumn("_run", F.sum(F.col("_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        on = runs.where(F.col("_on")).withColumn(
-            "_start", F.min("ts").over(Window.partitionBy("series", "_run"))
-        )
-        held_long_enough = F.unix_micros("ts") - F.unix_micros("_start") >= F.lit(hold * 1_000_000)
-        episodes = on.groupBy("series", "_run").agg(
-            F.min("ts").alias("pending_at"), F.min(F.when(held_long_enough, F.col("ts"))).alias("firing_at")
-        )
-        ended = runs.where(~F.col("_on")).groupBy("series", "_run").agg(F.min("ts").alias("ended_at"))
-        parts.append(
-            episodes.join(ended, ["series", "_run"], "left").select(
-                F.lit(name).alias("alert"),
-                F.lit(severity).alias("severity"),
-                "series",
-                "pending_at",
-                "firing_at",
-                "ended_at",
-                F.when(F.col("firing_at").isNotNull(), F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def outcome_alerts(outcomes: DataFrame, rules=OUTCOME_ALERT_RULES) -> DataFrame:
     """Minute ends at which an outcome alert fires (any such outcome within its trailing window)."""
     parts = []

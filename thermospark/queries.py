@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermospark.operators import excursions as exc
 from thermospark import config
-from thermospark.operators import audit, checks, dashboards, ingest, investigation, kpis, legacy, live, marts, monitoring, qualify, scorecards, stats, weather
+from thermospark.operators import alerts, audit, checks, dashboards, ingest, investigation, kpis, legacy, live, marts, monitoring, qualify, scorecards, stats, weather
 from thermospark.plans import jobs
 from thermospark.session import scratch_dir
 from thermospark.sources import archive, files
@@ -400,7 +400,8 @@ def capture_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.evaluate_alerts(_t(spark, root, "metric_samples"))
+    """Episodes of all five alert rules, from scraped gauges and logged outcomes."""
+    return alerts.evaluate_alerts(_t(spark, root, "metric_samples"), _t(spark, root, "pipeline_outcomes"))
 
 
 def outcome_alerts(spark: SparkSession, root: str) -> DataFrame:
