@@ -61,6 +61,40 @@ def test_a_build_uses_only_the_rows_it_is_given(spark, sf0001):
     assert result.counts["reading_facts"] == raw.count() > 0
 
 
+def test_a_build_ignores_rows_added_later_and_copies_none(spark, sf0001):
+    table, rules = scratch_dir(spark, "growing"), read_table(spark, sf0001, "measurement_rules")
+    rows = read_table(spark, sf0001, "raw_events")
+    rows.write.parquet(table)
+    raw = spark.read.parquet(table)
+    before = sorted(raw.inputFiles())
+    rows.withColumn("raw_hash", F.concat("raw_hash", F.lit("-later"))).write.mode("append").parquet(table)
+    result = jobs.daily_build(spark, raw, rules, scratch_dir(spark, "build"))
+    assert result.counts["reading_facts"] == rows.count()
+    manifest = spark.read.parquet(f"{result.paths['run']}/input/raw_events")
+    assert manifest.columns == ["file"] and sorted(r.file for r in manifest.collect()) == before
+    made = spark.createDataFrame([(1,)], "n int")
+    assert jobs.pinned(made, scratch_dir(spark, "made")).collect() == made.collect()
+
+
+def test_capture_opens_only_the_days_of_its_messages(spark):
+    # Made-up deliveries: two days, a broken payload that names a day, and one without any.
+    texts = ['{"timestamp": "2026-03-02T10:00:00Z", "rpm": 1}', '{"timestamp":"2026-03-03T10:00:00Z"}', '{"timestamp": "2026-03-03T1', "\xff"]
+    columns = "seq long, topic string, payload binary, qos smallint, retained boolean, broker string, received_at timestamp"
+
+    def deliveries(picked):
+        rows = [(i, "pharma/production/a", t.encode("latin-1"), 0, False, "b", None) for i, t in enumerate(picked)]
+        return spark.createDataFrame(rows, columns)
+
+    source, root = scratch_dir(spark, "deliveries"), scratch_dir(spark, "capture")
+    for picked in (texts, [*texts, "new"]):
+        deliveries(picked).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(deliveries(texts).schema).parquet(source)
+        streams.capture_stream(stream, root).awaitTermination()
+    assert streams.journal_table(spark, root).count() == 5
+    opened = streams.captured_before(deliveries(texts[1:3]), f"{root}/journal", 9).inputFiles()
+    assert opened and all("payload_day=2026-03-03" in name for name in opened)
+
+
 def test_excursions_do_not_shuffle_payloads(spark, sf0001):
     needed = queries.qualified(spark, sf0001).select(*excursions.EXCURSION_INPUT)
     assert "payload_json" not in excursions.reading_neighbours(needed).columns

@@ -52,22 +52,38 @@ class JobResult:
 
 # --- daily build -----------------------------------------------------------------------------
 
+
+def pinned(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as it is now, whatever is added to its table later; ``path`` records what it reads.
+
+    A frame read from files by path keeps the list of files it was made with, so
+    that list is written to ``path`` and no row is copied. A frame that reads no
+    files is stored there whole.
+    """
+    names = df.inputFiles()
+    if not names:
+        return stage(df, path)
+    df.sparkSession.createDataFrame([(name,) for name in sorted(names)], "file string").write.mode("errorifexists").parquet(path)
+    return df
+
+
 BUILT_TABLES = ("reading_facts", "daily_quality", "excursions", "batch_traceability")
 
 
 def daily_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, root: str) -> JobResult:
     """Build, test, gate and publish the four marts from one pinned snapshot.
 
-    The snapshot and the four tables are written to a new run folder. The
-    20 data checks and the gate run on the written tables; only when the gate
+    The snapshot is the list of files that ``raw`` and ``rules`` read (see
+    ``pinned``; read both by path). It and the four tables are written to a new
+    run folder. The 20 data checks and the gate run on the written tables; only when the gate
     passes is the run appended to ``<root>/publications``, which readers follow
     (``read_published``), so all four tables switch together and a failed run
     leaves the previous publication readable.
     """
     run = new_run_folder(root)
     run_id = run.rsplit("/", 1)[-1]
-    raw_s = stage(raw, f"{run}/input/raw_events")
-    rules_s = stage(rules, f"{run}/input/measurement_rules")
+    raw_s = pinned(raw, f"{run}/input/raw_events")
+    rules_s = pinned(rules, f"{run}/input/measurement_rules")
     q = qualify.qualify_readings(qualify.stage_events(raw_s), rules_s)
     built = stage_all(
         {"reading_facts": qualify.reading_facts(q), "daily_quality": marts.daily_quality(q), "excursions": exc.excursions(q)},
