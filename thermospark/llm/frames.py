@@ -30,8 +30,11 @@ def row_key(*columns: Column) -> Column:
     return F.xxhash64(*columns)
 
 
-def sampled(frame: DataFrame, by: Column, rows: int, total: int) -> DataFrame:
-    """About ``rows`` of ``total`` rows, picked by a hash of ``by``: the same rows on every run."""
+def sampled(frame: DataFrame, by: Column, rows: int, total: int | Column) -> DataFrame:
+    """About ``rows`` of every ``total`` rows, picked by a hash of ``by``: the same rows on every run.
+
+    ``total`` can be a column, such as the size of each row's class.
+    """
     parts = 1 << 30
-    share = parts if total <= rows else int(parts * rows / total)
+    share = F.floor(F.lit(parts * rows) / F.greatest(F.lit(total), F.lit(rows)))
     return frame.where(F.pmod(F.xxhash64(by, F.lit(17)), F.lit(parts)) < share)

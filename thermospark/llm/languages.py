@@ -90,11 +90,8 @@ def learn_profiles(
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not totals:
         return Profiles([], np.zeros((0, BINS), np.int64), length)
-    picked = None
-    for name, total in sorted(totals.items()):
-        part = F.col("lang") == name
-        chosen = sampled(rows, F.col("id"), sample_per_language, total).where(part)
-        picked = chosen if picked is None else picked.unionByName(chosen)
+    total = F.create_map(*[F.lit(part) for pair in sorted(totals.items()) for part in pair])[F.col("lang")]
+    picked = sampled(rows, F.col("id"), sample_per_language, total)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, sums = NgramCounter(), {}
