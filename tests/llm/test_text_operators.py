@@ -273,7 +273,7 @@ def test_pipeline_runs_over_whole_tables(spark, data_dir, folder):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, folder)).count() > 0
 
 
-def test_copies_that_are_not_similar_enough_are_hardly_compared(spark, monkeypatch):
+def copies_without_original() -> list[str]:
     original, rng = words(1, 200).split(), random.Random(6)
     texts = []
     for i in range(400):  # 0.56 alike on average, and the original is missing
@@ -281,7 +281,20 @@ def test_copies_that_are_not_similar_enough_are_hardly_compared(spark, monkeypat
         for j, at in enumerate(rng.sample(range(5, 195, 10), 6)):
             copy[at] = f"new{i}x{j}"
         texts.append(" ".join(copy))
+    return texts
+
+
+def test_copies_that_are_not_similar_enough_are_hardly_compared(spark, monkeypatch):
+    texts = copies_without_original()
     compared, similar = [], near_dups._similar
     monkeypatch.setattr(near_dups, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
     rows = near_dups.near_duplicates(table(spark, texts)).collect()
     assert all(r.group_id == r.doc_id for r in rows) and sum(compared) < len(texts) ** 2 / 20
+
+
+def test_large_buckets_take_few_rounds(spark, monkeypatch):
+    names, stored = [], near_dups.stored
+    monkeypatch.setattr(near_dups, "stored", lambda frame, name: names.append(name) or stored(frame, name))
+    monkeypatch.setattr(near_dups, "_hopeful", lambda left, *more: left)  # so that texts stay until they are compared
+    rows = near_dups.near_duplicates(table(spark, copies_without_original())).collect()
+    assert all(r.group_id == r.doc_id for r in rows) and 1 < names.count("picked") <= 3

@@ -26,6 +26,8 @@ def connected(edges: DataFrame) -> DataFrame:
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         links = stored(smaller.where("u != v").distinct(), "links")
-        roots = links.select(F.col("v").alias("u")).distinct()
-        if links.join(roots, "u", "left_semi").isEmpty() and links.groupBy("u").count().where("count > 1").isEmpty():
+        # A node that points to another one may stand in no other link.
+        ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        if ends.groupBy("end.node").agg(F.max("end.up").alias("up"), F.count(F.lit(1)).alias("links")).where("up = 1 and links > 1").isEmpty():
+            roots = links.select(F.col("v").alias("u")).distinct()
             return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots.select(F.col("u").alias("node"), F.col("u").alias("root")))

@@ -28,6 +28,7 @@ from .words import U64, WordHasher, mix, powers, shingles, text_blocks
 BANDS, ROWS = 25, 5  # finds a pair of similarity 0.8 with probability 0.9999
 _DARTS = BANDS * ROWS * (np.log(BANDS * ROWS) + 2)  # enough to hit every coordinate of most texts
 _NONE = U64(2**64 - 1)
+FIRST_SLOTS, MORE_SLOTS = 2, 32  # texts of a bucket that the first round compares with the others, and the factor for each later round
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -138,9 +139,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def _open_buckets(places: DataFrame) -> DataFrame:
-    """The rows of buckets that still hold texts of more than one group."""
-    apart = places.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return stored(places.join(apart, "band", "left_semi"), "left")
+    """The rows of buckets that still hold texts of more than one group, with the bucket's number of texts as ``held``."""
+    apart = places.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("held"))
+    return stored(places.drop("held").join(apart.where("low < high").select("band", "held"), "band"), "left")
 
 
 def _hopeful(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -168,31 +169,30 @@ def _linked(places: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     different from all that are left. A bucket is done when one group holds the
     rest, so each pair in it was compared, is linked through others, or cannot
     be similar. Texts with the largest ``reach`` go first: an original meets
-    more texts than its edited copies do, and joins them at once.
+    more texts than its edited copies do, and joins them at once. Rounds cost
+    time however little is left, so each one takes many times more texts of a
+    bucket than the last, and all of them where the bucket is small enough.
     """
     spark = places.sparkSession
     share = similarity / (1 + similarity) - 1e-9
     groups = spark.createDataFrame([], "node long, root long")
-    seen = spark.createDataFrame([], "a long, b long")
     sizes = texts.select("content", F.size("shingles").alias("n"), F.size("shingles").alias("shared"))
-    left, slots = stored(places.join(sizes, "content").withColumn("root", F.col("content")), "left"), 2
+    left, slots = stored(places.join(sizes, "content").withColumn("root", F.col("content")), "left"), FIRST_SLOTS
     while not left.isEmpty():
         # One text of each slot, so that no task has to rank a whole bucket.
-        slot = F.pmod(F.xxhash64("content", F.lit(slots)), F.lit(slots)).alias("slot")
+        slot = F.when(F.col("held") <= slots, F.col("content")).otherwise(F.pmod(F.xxhash64("content", F.lit(slots)), F.lit(slots))).alias("slot")
         best = F.max_by(F.struct("content", "root", "n", "shared", "bands"), F.struct("reach", "content")).alias("best")
         picked = left.groupBy("band", slot).agg(best).select("band", "best.*").toDF("band", "pick", "other", "m", "known", "theirs")
         picked = stored(picked, "picked")
         close = F.least("shared", "known") >= share * (F.col("n") + F.col("m"))
-        # Two texts meet in several buckets; the first of these has to compare them.
+        # Two texts meet in several buckets; the first of these has to compare them, in the round that picks one of them.
         first = F.array_min(F.array_intersect("bands", "theirs")) == F.col("band")
         met = left.join(picked, "band").where((F.col("root") != F.col("other")) & close & first)
         pairs = met.select(F.least("content", "pick").alias("a"), F.greatest("content", "pick").alias("b")).distinct()
-        pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
-        seen = seen.unionByName(pairs)
         groups = connected(groups.toDF("a", "b").unionByName(_similar(pairs, texts, similarity)))
         rest = left.join(picked.select("band", F.col("pick").alias("content")), ["band", "content"], "left_anti").drop("root")
         rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
-        left, slots = _open_buckets(stored(rest, "rest")), slots * 8
+        left, slots = _open_buckets(stored(rest, "rest")), slots * MORE_SLOTS
         if not left.isEmpty():
             left = _open_buckets(_hopeful(left, texts, similarity))
     return groups
@@ -217,12 +217,12 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     first = stored(sketches.groupBy("content").agg(F.min_by("bands", "key").alias("bands"), F.min("key").alias("key")), "texts")
     places = first.select("content", F.explode("bands").alias("band"))
     shared = places.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = stored(places.join(shared, "band"), "places")
-    reach = stored(places.groupBy("content").agg(F.sum("n").alias("reach"), F.collect_list("band").alias("bands")), "reach")
+    places = stored(places.join(shared.withColumnRenamed("n", "held"), "band"), "places")
+    reach = stored(places.groupBy("content").agg(F.sum("held").alias("reach"), F.collect_list("band").alias("bands")), "reach")
     held = first.join(reach, "content", "left_semi").select("key", "content")
     texts = rows.join(held, "key").groupBy("content").agg(F.min("text").alias("text"))
     texts = stored(texts.select("content", _shingle_hashes("text").alias("shingles")), "shingles")
-    groups = _linked(places.join(reach, "content").select("content", "band", "reach", "bands"), texts, similarity)
+    groups = _linked(places.join(reach, "content").select("content", "band", "held", "reach", "bands"), texts, similarity)
     known = sketches.select("key", "doc_id", "content").distinct()
     members = known.join(groups.select(F.col("node").alias("content"), "root"), "content", "left")
     named = stored(members.select("key", "doc_id", F.coalesce("root", "content").alias("root")), "members")
